@@ -11,11 +11,18 @@ payload that is not a JSON object decodes to four NULLs.
 Everything stays inside the JVM: ``from_json`` does the parsing, and the
 second parse that tells invalid JSON from a non-object runs only for payloads
 whose four fields all came back NULL.
+
+Catalyst rewrites every ``from_json(...).field`` reference into its own pruned
+parse, so a plan that refers to the parsed struct field by field parses the
+payload once per reference.  :func:`parse_payloads` therefore produces the
+struct inside a generator, whose output later projections and filters read
+as a plain column: one parse per message, and the sensor filter stays above
+it instead of adding a second parse below.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.schemas import READING
@@ -68,10 +75,35 @@ def payload_problem(payload: Column) -> Column:
              .otherwise(F.lit("invalid_json")))
 
 
+PARSED = "_reading"
+
+
+def parse_payloads(messages: DataFrame, keep: list[str], payload: str = "payload") -> DataFrame:
+    """``keep``, the payload and its parsed struct (column ``_reading``), parsed once."""
+    cols = list(dict.fromkeys([*keep, payload]))
+    parsed = F.struct(_parsed(F.col(payload)).alias(PARSED))
+    return messages.select(*cols, F.inline(F.array(parsed)))
+
+
+def decoded_columns(payload: str = "payload") -> list[Column]:
+    """The four reading fields of a :func:`parse_payloads` result, NULL for non-objects."""
+    parsed = F.col(PARSED)
+    ok = is_json_object(F.col(payload), parsed)
+    return [F.when(ok, parsed[name]).alias(name) for name in READING_FIELDS]
+
+
+def problem_column(payload: str = "payload") -> Column:
+    """:func:`payload_problem` of a :func:`parse_payloads` result, using its parse."""
+    p = F.col(payload)
+    return F.when(is_json_object(p, F.col(PARSED)), F.lit(None).cast("string")).otherwise(payload_problem(p))
+
+
 def decode_payload(payload: Column) -> Column:
     """The payload as a ``struct<timestamp, location, sensor_type, value>``.
 
-    Payloads that are not JSON objects give a struct of four NULLs.
+    Payloads that are not JSON objects give a struct of four NULLs.  For
+    DataFrames of messages prefer :func:`parse_payloads` with
+    :func:`decoded_columns`, which parse each payload only once.
     """
     parsed = _parsed(payload)
     ok = is_json_object(payload, parsed)

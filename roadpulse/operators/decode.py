@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.codec import READING_FIELDS, decode_payload, payload_problem
+from roadpulse.functions.codec import decoded_columns, parse_payloads, problem_column
 
 TRAFFIC = "traffic"
 
@@ -17,8 +17,23 @@ def decode_readings(messages: DataFrame, payload: str = "payload",
     All messages stay, repeats included; payloads that are not JSON objects
     decode to four NULLs.  Only ``keep`` and ``payload`` are read from the scan.
     """
-    reading = decode_payload(F.col(payload)).alias("reading")
-    return messages.select(*keep, reading).select(*keep, *[f"reading.{c}" for c in READING_FIELDS])
+    return parse_payloads(spread(messages), list(keep), payload).select(*keep, *decoded_columns(payload))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits.
+
+    JSON decoding is the costly step, and a table stored in a few large row
+    groups scans as a few tasks.  Only then are rows dealt round-robin to
+    ``defaultParallelism`` partitions; a table scanned as many splits (the
+    usual case at scale) is left alone, so no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def filter_sensor(readings: DataFrame, sensor_type: str = TRAFFIC) -> DataFrame:
@@ -38,10 +53,10 @@ def usable_readings(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) ->
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not a JSON object, with the reason and raw bytes."""
-    reason = payload_problem(F.col("payload"))
-    return (messages.select("msg_id", "topic_partition", "topic_offset", "broker_ts",
-                            reason.alias("reason"), "payload")
-                    .filter(F.col("reason").isNotNull()))
+    keep = ["msg_id", "topic_partition", "topic_offset", "broker_ts"]
+    parsed = parse_payloads(spread(messages), keep)
+    return (parsed.select(*keep, problem_column().alias("reason"), "payload")
+                  .filter(F.col("reason").isNotNull()))
 
 
 def decode_quality_counts(messages: DataFrame) -> DataFrame:
@@ -50,9 +65,8 @@ def decode_quality_counts(messages: DataFrame) -> DataFrame:
     A single global aggregation; each task counts its share and only one row
     per task reaches the final merge.
     """
-    text_problem = payload_problem(F.col("payload"))
-    decoded = messages.select(text_problem.alias("problem"),
-                              decode_payload(F.col("payload")).alias("r"))
+    parsed = parse_payloads(spread(messages), [])
+    decoded = parsed.select(problem_column().alias("problem"), F.struct(*decoded_columns()).alias("r"))
     ok = F.col("problem").isNull()
     traffic = F.col("r.sensor_type") == F.lit(TRAFFIC)
     zero = F.lit(0).cast("bigint")

@@ -102,7 +102,7 @@ def lag_seconds(broker_ts: str = "broker_ts", event_ts: str = "timestamp"):
     return (F.unix_micros(F.col(broker_ts)) - F.unix_micros(F.col(event_ts))) / F.lit(1e6)
 
 
-def arrival_lag_quantiles(usable: DataFrame, accuracy: int = 10000) -> DataFrame:
+def arrival_lag_quantiles(usable: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate p50/p95/p99 arrival lag per location (NULL its own row).
 
     ``percentile_approx`` keeps a mergeable sketch per group, so a hot

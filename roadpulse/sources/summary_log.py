@@ -44,6 +44,19 @@ def read_summary_since(spark: SparkSession, path: str, since, columns: list[str]
     return df.select(*keep)
 
 
+_MISSING = ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if any(m in str(err) for m in _MISSING):
+            return None
+        raise
+
+
 def merge_current_revisions(spark: SparkSession, updates: DataFrame, table: str, staging_root: str,
                             reduce=current_revision_realtime) -> None:
     """Upsert ``updates`` into the compacted table at ``table``.
@@ -57,13 +70,8 @@ def merge_current_revisions(spark: SparkSession, updates: DataFrame, table: str,
     partition overwrite.
     """
     updates = with_day(updates)
-    try:
-        stored = spark.read.parquet(table)
-        has_table = True
-    except Exception as err:  # a table that does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        has_table = False
+    stored = read_if_exists(spark, table)
+    has_table = stored is not None
 
     if has_table:
         touched = updates.select(DAY).distinct()
