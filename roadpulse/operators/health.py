@@ -47,54 +47,37 @@ def day_part_profile(current_hourly: DataFrame) -> DataFrame:
 def summary_reconciliation(current_hourly: DataFrame, current_realtime: DataFrame) -> DataFrame:
     """Each current hourly mean beside the count-weighted mean of its 5-minute rows.
 
-    The 5-minute rows are reduced to one row per (location, hour) before the
-    join, so the join moves one row per hour on each side.  Hourly rows are
-    hour-aligned; a row that is not is matched through the hours its
-    [start, end) interval touches, with the interval test applied after the
-    equi-join, so both paths give the same answer.
+    An hourly row covers [start_time, end_time).  It is expanded into the
+    clock hours that interval touches (one for an hour-aligned row) and
+    equi-joined with the 5-minute rows on (location, clock hour of their
+    start); the interval test runs after that join.  Each log is reduced to
+    its current revision once, and the join moves one row per window.
     """
     hourly = current_hourly.filter(F.col("location").isNotNull()
                                    & F.col("avg_traffic_count").isNotNull())
-    aligned = ((F.col("start_time") == F.date_trunc("hour", "start_time"))
-               & (F.col("end_time") == F.col("start_time") + F.expr("INTERVAL 1 HOUR")))
-    five = current_realtime.filter(F.col("location").isNotNull() & (F.col("data_points") > 0))
-
-    per_hour = (five.groupBy("location", F.date_trunc("hour", "start_time").alias("start_time"))
-                    .agg(F.sum("data_points").alias("points"),
-                         F.sum(F.col("avg_traffic_count") * F.col("data_points")).alias("weighted")))
-    regular = (hourly.filter(aligned)
-                     .join(per_hour, ["start_time", "location"], "left")
-                     .select("start_time", "location", F.col("avg_traffic_count").alias("hourly_avg"),
-                             "points", "weighted"))
-
-    odd = hourly.filter(~aligned | aligned.isNull())
     hours = F.sequence(F.date_trunc("hour", "start_time"),
                        F.date_trunc("hour", F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND")),
                        F.expr("INTERVAL 1 HOUR"))
-    odd_hours = odd.select("start_time", "end_time", "location", "avg_traffic_count",
-                           F.explode(hours).alias("hour"))
-    five_h = five.select(F.col("location").alias("f_location"),
-                         F.col("start_time").alias("f_start"),
-                         F.date_trunc("hour", "start_time").alias("f_hour"),
-                         "data_points", F.col("avg_traffic_count").alias("f_avg"))
-    matched = odd_hours.join(
-        five_h,
-        (odd_hours.location == five_h.f_location) & (odd_hours.hour == five_h.f_hour)
-        & (five_h.f_start >= odd_hours.start_time) & (five_h.f_start < odd_hours.end_time),
+    spans = hourly.select("start_time", "end_time", "location",
+                          F.col("avg_traffic_count").alias("hourly_avg"), F.explode(hours).alias("hour"))
+    five = (current_realtime.filter(F.col("location").isNotNull() & (F.col("data_points") > 0))
+                            .select(F.col("location").alias("f_location"),
+                                    F.date_trunc("hour", "start_time").alias("f_hour"),
+                                    F.col("start_time").alias("f_start"), "data_points",
+                                    (F.col("avg_traffic_count") * F.col("data_points")).alias("f_weighted")))
+    matched = spans.join(
+        five,
+        (spans.location == five.f_location) & (spans.hour == five.f_hour)
+        & (five.f_start >= spans.start_time) & (five.f_start < spans.end_time),
         "left")
-    irregular = (matched.groupBy("start_time", "end_time", "location", "avg_traffic_count")
-                        .agg(F.sum("data_points").alias("points"),
-                             F.sum(F.col("f_avg") * F.col("data_points")).alias("weighted"))
-                        .select("start_time", "location", F.col("avg_traffic_count").alias("hourly_avg"),
-                                "points", "weighted"))
-
-    both = regular.unionByName(irregular)
-    points = F.coalesce(F.col("points"), F.lit(0).cast("bigint"))
-    weighted_avg = F.when(points > 0, F.col("weighted") / points)
-    return both.select("start_time", "location", "hourly_avg",
-                       weighted_avg.alias("realtime_weighted_avg"),
-                       points.alias("realtime_points"),
-                       (F.col("hourly_avg") - weighted_avg).alias("diff"))
+    zero = F.lit(0).cast("bigint")
+    per_hour = matched.groupBy("start_time", "location", "hourly_avg").agg(
+        F.coalesce(F.sum("data_points"), zero).alias("realtime_points"),
+        F.sum("f_weighted").alias("weighted"))
+    weighted_avg = F.when(F.col("realtime_points") > 0, F.col("weighted") / F.col("realtime_points"))
+    return per_hour.select("start_time", "location", "hourly_avg",
+                           weighted_avg.alias("realtime_weighted_avg"), "realtime_points",
+                           (F.col("hourly_avg") - weighted_avg).alias("diff"))
 
 
 def lag_seconds(broker_ts: str = "broker_ts", event_ts: str = "timestamp"):
@@ -142,14 +125,21 @@ def prior_max_in_arrival_order(rows: DataFrame, value: str, arrival: list[str],
     Instead arrival time is cut into ``bucket``-wide slices (by the first
     ``arrival`` column, a timestamp).  Each slice's maximum is combined into
     an exclusive running maximum over slices, computed per day and then
-    across days (both small tables); each row then needs only the running
-    maximum inside its own slice, a window partitioned by slice.  The slice
-    table is joined back on the slice key, which the per-slice window uses as
-    its partitioning too, so the big side moves once.
+    across days; each row then needs only the running maximum inside its own
+    slice, a window partitioned by slice.  The slice table has one row per
+    ``bucket`` of the arrival span (525,600 a year for 1-minute slices),
+    whatever the row count, and the day table one row per day.  It is joined
+    back on the slice key, which the per-slice window uses as its
+    partitioning too, so the big side moves once.
     """
     first = arrival[0]
     slice_col = tumbling_start(F.col(first), bucket)
-    keyed = rows.withColumn("_slice", slice_col)
+    # One shuffle by slice feeds both the per-slice window and the slice maxima,
+    # so the input is computed (and decoded) once and the exchange is reused.
+    keyed = rows.withColumn("_slice", slice_col).repartition("_slice")
+    in_slice = (Window.partitionBy("_slice").orderBy(*[F.col(c) for c in arrival])
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = keyed.withColumn("_in_slice", F.max(value).over(in_slice))
 
     per_slice = keyed.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
     per_slice = per_slice.withColumn("_day", F.to_date("_slice"))
@@ -160,14 +150,11 @@ def prior_max_in_arrival_order(rows: DataFrame, value: str, arrival: list[str],
     across = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     per_day = per_day.withColumn("_before_day", F.max("_day_max").over(across)).select("_day", "_before_day")
 
-    slices = (per_slice.join(per_day, "_day")
+    slices = (per_slice.join(per_day, "_day", "left")
                        .select("_slice", F.greatest("_before_day", "_before_in_day").alias("_before_slice")))
-
-    in_slice = (Window.partitionBy("_slice").orderBy(*[F.col(c) for c in arrival])
-                      .rowsBetween(Window.unboundedPreceding, -1))
-    out = (keyed.join(slices, "_slice")
-                .withColumn("prior_max", F.greatest("_before_slice", F.max(value).over(in_slice))))
-    return out.drop("_slice", "_before_slice")
+    out = (ranked.join(slices, "_slice", "left")
+                 .withColumn("prior_max", F.greatest("_before_slice", "_in_slice")))
+    return out.drop("_slice", "_before_slice", "_in_slice")
 
 
 def late_data_audit(usable: DataFrame, short_window: str = "5 minutes", short_delay: str = "10 minutes",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import decode, health, summaries
-from roadpulse.session import ensure_utc
+from roadpulse.session import checkpoint_root, ensure_utc
 from roadpulse.sources.tables import read_messages
 
 
@@ -72,6 +72,13 @@ def approx_active_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per location, readings that would miss their window under each watermark."""
+    """Per location, readings that would miss their window under each watermark.
+
+    The audit reads its input twice (slice maxima, then every row), so the
+    decoded rows are checkpointed to the session's checkpoint folder first:
+    four narrow columns are read twice instead of the JSON being parsed twice.
+    """
+    checkpoint_root(spark)
     usable = decode.usable_readings(_messages(spark, tables_dir), keep=("msg_id", "broker_ts"))
+    usable = usable.select("msg_id", "broker_ts", "timestamp", "location").checkpoint(eager=True)
     return health.late_data_audit(usable)

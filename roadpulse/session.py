@@ -53,8 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     a machine-local folder is not visible to executors or a restarted driver.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
