@@ -157,6 +157,59 @@ def prior_max_in_arrival_order(rows: DataFrame, value: str, arrival: list[str],
     return out.drop("_slice", "_before_slice", "_in_slice")
 
 
+def _late_flags(with_max: DataFrame, short_window: str, short_delay: str, long_window: str,
+                long_delay: str):
+    m = F.col("prior_max")
+    ts = F.col("timestamp")
+    short_end = tumbling_start(ts, short_window) + F.expr(f"INTERVAL {short_window}")
+    long_end = tumbling_start(ts, long_window) + F.expr(f"INTERVAL {long_window}")
+    late_short = m.isNotNull() & (short_end <= m - F.expr(f"INTERVAL {short_delay}"))
+    late_long = m.isNotNull() & (long_end <= m - F.expr(f"INTERVAL {long_delay}"))
+    return late_short, late_long
+
+
+def late_readings(usable: DataFrame, short_window: str = "5 minutes", short_delay: str = "10 minutes",
+                  long_window: str = "1 hour", long_delay: str = "1 hour",
+                  bucket: str = "1 minute") -> DataFrame:
+    """The readings behind :func:`late_data_audit`: each usable reading that is late.
+
+    One row per reading late under either watermark, with the watermark
+    input it met (``prior_max``, the greatest earlier event time) and both flags.
+    """
+    with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"], bucket)
+    late_short, late_long = _late_flags(with_max, short_window, short_delay, long_window, long_delay)
+    return (with_max.select("msg_id", "broker_ts", "timestamp", "location", "prior_max",
+                            late_short.alias("late_5min"), late_long.alias("late_hourly"))
+                    .filter(F.col("late_5min") | F.col("late_hourly")))
+
+
+def location_load_share(usable: DataFrame) -> DataFrame:
+    """Each location's share of the day's usable traffic readings (UTC event day).
+
+    Sizes partitions and salting for hot intersections: a location holding a
+    large share of a day shows here first.  The day totals come from a window
+    over the (small) per-location-day counts, not over the readings.
+    """
+    per_location = usable.groupBy(F.to_date("timestamp").alias("day"), "location").agg(
+        F.count(F.lit(1)).alias("readings"))
+    day_total = F.sum("readings").over(Window.partitionBy("day"))
+    return (per_location.withColumn("day_readings", day_total)
+                        .withColumn("share", F.col("readings") / F.col("day_readings")))
+
+
+def sensor_type_mix(decoded: DataFrame) -> DataFrame:
+    """Messages per broker day and decoded sensor type, exactly as sent.
+
+    ``decoded`` holds ``broker_ts`` and the decoded fields; NULL (missing or
+    undecodable) and wrong-case types are their own rows, so producer
+    mistakes show beside the traffic counts.
+    """
+    return decoded.groupBy(F.to_date("broker_ts").alias("day"), "sensor_type").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("timestamp").alias("with_timestamp"),
+        F.count("value").alias("with_value"))
+
+
 def late_data_audit(usable: DataFrame, short_window: str = "5 minutes", short_delay: str = "10 minutes",
                     long_window: str = "1 hour", long_delay: str = "1 hour",
                     bucket: str = "1 minute") -> DataFrame:
@@ -169,12 +222,7 @@ def late_data_audit(usable: DataFrame, short_window: str = "5 minutes", short_de
     ideal watermark, independent of micro-batch timing.
     """
     with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"], bucket)
-    m = F.col("prior_max")
-    ts = F.col("timestamp")
-    short_end = tumbling_start(ts, short_window) + F.expr(f"INTERVAL {short_window}")
-    long_end = tumbling_start(ts, long_window) + F.expr(f"INTERVAL {long_window}")
-    late_short = m.isNotNull() & (short_end <= m - F.expr(f"INTERVAL {short_delay}"))
-    late_long = m.isNotNull() & (long_end <= m - F.expr(f"INTERVAL {long_delay}"))
+    late_short, late_long = _late_flags(with_max, short_window, short_delay, long_window, long_delay)
     zero = F.lit(0).cast("bigint")
     return with_max.groupBy("location").agg(
         F.count(F.lit(1)).alias("readings"),

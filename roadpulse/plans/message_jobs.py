@@ -71,6 +71,27 @@ def approx_active_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.approx_active_locations(decode.usable_readings(_messages(spark, tables_dir), keep=()))
 
 
+def _checkpointed_usable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    usable = decode.usable_readings(_messages(spark, tables_dir), keep=("msg_id", "broker_ts"))
+    return usable.select("msg_id", "broker_ts", "timestamp", "location").checkpoint(eager=True)
+
+
+def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usable reading that arrives after its window would close."""
+    return health.late_readings(_checkpointed_usable(spark, tables_dir))
+
+
+def location_load_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's share of the day's usable traffic readings."""
+    return health.location_load_share(decode.usable_readings(_messages(spark, tables_dir), keep=()))
+
+
+def sensor_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per broker day and decoded sensor type."""
+    return health.sensor_type_mix(decode.decode_readings(_messages(spark, tables_dir), keep=("broker_ts",)))
+
+
 def late_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location, readings that would miss their window under each watermark.
 
@@ -78,7 +99,4 @@ def late_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded rows are checkpointed to the session's checkpoint folder first:
     four narrow columns are read twice instead of the JSON being parsed twice.
     """
-    checkpoint_root(spark)
-    usable = decode.usable_readings(_messages(spark, tables_dir), keep=("msg_id", "broker_ts"))
-    usable = usable.select("msg_id", "broker_ts", "timestamp", "location").checkpoint(eager=True)
-    return health.late_data_audit(usable)
+    return health.late_data_audit(_checkpointed_usable(spark, tables_dir))

@@ -200,3 +200,35 @@ SELECT '1h' AS grain, time_bucket(INTERVAL 1 HOUR, "timestamp") AS start_time,
        NULL::INTEGER AS min_traffic_count, NULL::BIGINT AS data_points
 FROM usable GROUP BY 2, 3, 4
 """
+
+LATE_READINGS_SQL = DECODED + """
+, ordered AS (
+  SELECT msg_id, broker_ts, "timestamp", location,
+         max("timestamp") OVER (ORDER BY broker_ts, msg_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM usable
+), flagged AS (
+  SELECT *,
+    coalesce(time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 5 MINUTE <= prior_max - INTERVAL 10 MINUTE, false)
+      AS late_5min,
+    coalesce(time_bucket(INTERVAL 1 HOUR, "timestamp") + INTERVAL 1 HOUR <= prior_max - INTERVAL 1 HOUR, false)
+      AS late_hourly
+  FROM ordered
+)
+SELECT * FROM flagged WHERE late_5min OR late_hourly
+"""
+
+LOCATION_LOAD_SHARE_SQL = DECODED + """
+, per AS (
+  SELECT CAST("timestamp" AS DATE) AS day, location, count(*)::BIGINT AS readings FROM usable GROUP BY 1, 2
+)
+SELECT day, location, readings, sum(readings) OVER (PARTITION BY day)::BIGINT AS day_readings,
+       readings / sum(readings) OVER (PARTITION BY day) AS share
+FROM per
+"""
+
+SENSOR_TYPE_MIX_SQL = DECODED + """
+SELECT CAST(broker_ts AS DATE) AS day, sensor_type, count(*)::BIGINT AS messages,
+       count("timestamp")::BIGINT AS with_timestamp, count(value)::BIGINT AS with_value
+FROM decoded GROUP BY 1, 2
+"""
