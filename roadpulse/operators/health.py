@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.functions.labels import day_part, day_part_baseline, tumbling_start
+from roadpulse.session import checkpoint_root
 
 WINDOWS_PER_DAY = 288
 
@@ -123,44 +125,58 @@ def ingest_rate_by_hour(messages: DataFrame) -> DataFrame:
         F.max("topic_offset").alias("last_offset"))
 
 
+def _exclusive_running_max(value: str, out: str):
+    """Per partition, in row order: the greatest ``value`` among earlier rows."""
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            v = pdf[value]
+            prior = v.cummax().shift(1)
+            if carry is not None:
+                prior = prior.fillna(carry).clip(lower=carry)
+            if len(v):
+                top = int(v.max())
+                carry = top if carry is None else max(carry, top)
+            yield pdf.assign(**{out: prior.astype("Int64")})
+    return run
+
+
 def prior_max_in_arrival_order(rows: DataFrame, value: str, arrival: list[str],
-                               bucket: str = "1 minute") -> DataFrame:
+                               partitions: int | None = None) -> DataFrame:
     """Add ``prior_max``: the greatest ``value`` among rows arriving strictly earlier.
 
-    A running maximum over one global order would put every row in one task.
-    Instead arrival time is cut into ``bucket``-wide slices (by the first
-    ``arrival`` column, a timestamp).  Each slice's maximum is combined into
-    an exclusive running maximum over slices, computed per day and then
-    across days; each row then needs only the running maximum inside its own
-    slice, a window partitioned by slice.  The slice table has one row per
-    ``bucket`` of the arrival span (525,600 a year for 1-minute slices),
-    whatever the row count, and the day table one row per day.  It is joined
-    back on the slice key, which the per-slice window uses as its
-    partitioning too, so the big side moves once.
+    A running maximum over one global order would put every row in one task,
+    and slicing arrival time into buckets fails when one bucket holds a large
+    share of the rows (a burst, a replayed backlog).  Rows are instead range
+    partitioned on the arrival key, which is unique (``msg_id`` breaks ties),
+    so partitions balance whatever the time skew; each is sorted and
+    checkpointed to the session's checkpoint folder, which fixes partitions
+    and order for the two passes that follow.  One pass takes each
+    partition's maximum; a window over those (one row per partition) gives
+    the maximum of all earlier partitions.  The other pass computes the
+    exclusive running maximum inside each partition in arrival order; that
+    sequential scan is the one step Spark's operators cannot express without
+    a shuffle, so it runs in ``mapInPandas`` over Arrow batches.
     """
-    first = arrival[0]
-    slice_col = tumbling_start(F.col(first), bucket)
-    # One shuffle by slice feeds both the per-slice window and the slice maxima,
-    # so the input is computed (and decoded) once and the exchange is reused.
-    keyed = rows.withColumn("_slice", slice_col).repartition("_slice")
-    in_slice = (Window.partitionBy("_slice").orderBy(*[F.col(c) for c in arrival])
-                      .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = keyed.withColumn("_in_slice", F.max(value).over(in_slice))
-
-    per_slice = keyed.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
-    per_slice = per_slice.withColumn("_day", F.to_date("_slice"))
-    within_day = Window.partitionBy("_day").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = per_slice.withColumn("_before_in_day", F.max("_slice_max").over(within_day))
-
-    per_day = per_slice.groupBy("_day").agg(F.max("_slice_max").alias("_day_max"))
-    across = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.withColumn("_before_day", F.max("_day_max").over(across)).select("_day", "_before_day")
-
-    slices = (per_slice.join(per_day, "_day", "left")
-                       .select("_slice", F.greatest("_before_day", "_before_in_day").alias("_before_slice")))
-    out = (ranked.join(slices, "_slice", "left")
-                 .withColumn("prior_max", F.greatest("_before_slice", "_in_slice")))
-    return out.drop("_slice", "_before_slice", "_in_slice")
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = rows.withColumn("_v", F.unix_micros(F.col(value)))
+    ordered = (keyed.repartitionByRange(n, *[F.col(c) for c in arrival])
+                    .sortWithinPartitions(*arrival)
+                    .withColumn("_part", F.spark_partition_id())
+                    .checkpoint(eager=True))
+
+    schema = T.StructType(ordered.schema.fields + [T.StructField("_in_part", T.LongType())])
+    ranked = ordered.mapInPandas(_exclusive_running_max("_v", "_in_part"), schema)
+
+    per_part = ordered.groupBy("_part").agg(F.max("_v").alias("_part_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_part.select("_part", F.max("_part_max").over(earlier).alias("_before"))
+    # One row per partition: a proven bound for the broadcast.
+    out = ranked.join(F.broadcast(before), "_part", "left")
+    prior = F.timestamp_micros(F.greatest("_before", "_in_part"))
+    return out.withColumn("prior_max", prior).drop("_v", "_part", "_in_part", "_before")
 
 
 def _late_flags(with_max: DataFrame, short_window: str, short_delay: str, long_window: str,
@@ -175,14 +191,13 @@ def _late_flags(with_max: DataFrame, short_window: str, short_delay: str, long_w
 
 
 def late_readings(usable: DataFrame, short_window: str = "5 minutes", short_delay: str = "10 minutes",
-                  long_window: str = "1 hour", long_delay: str = "1 hour",
-                  bucket: str = "1 minute") -> DataFrame:
+                  long_window: str = "1 hour", long_delay: str = "1 hour") -> DataFrame:
     """The readings behind :func:`late_data_audit`: each usable reading that is late.
 
     One row per reading late under either watermark, with the watermark
     input it met (``prior_max``, the greatest earlier event time) and both flags.
     """
-    with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"], bucket)
+    with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"])
     late_short, late_long = _late_flags(with_max, short_window, short_delay, long_window, long_delay)
     return (with_max.select("msg_id", "broker_ts", "timestamp", "location", "prior_max",
                             late_short.alias("late_5min"), late_long.alias("late_hourly"))
@@ -217,8 +232,7 @@ def sensor_type_mix(decoded: DataFrame) -> DataFrame:
 
 
 def late_data_audit(usable: DataFrame, short_window: str = "5 minutes", short_delay: str = "10 minutes",
-                    long_window: str = "1 hour", long_delay: str = "1 hour",
-                    bucket: str = "1 minute") -> DataFrame:
+                    long_window: str = "1 hour", long_delay: str = "1 hour") -> DataFrame:
     """Per location, readings that would arrive after their window closed.
 
     ``usable`` needs ``msg_id``, ``broker_ts``, ``timestamp`` and ``location``.
@@ -227,7 +241,7 @@ def late_data_audit(usable: DataFrame, short_window: str = "5 minutes", short_de
     delay; a row is late when its window ends at or before it.  This is the
     ideal watermark, independent of micro-batch timing.
     """
-    with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"], bucket)
+    with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"])
     late_short, late_long = _late_flags(with_max, short_window, short_delay, long_window, long_delay)
     zero = F.lit(0).cast("bigint")
     return with_max.groupBy("location").agg(

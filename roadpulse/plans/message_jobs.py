@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import decode, health, summaries
-from roadpulse.session import checkpoint_root, ensure_utc
+from roadpulse.session import ensure_utc
 from roadpulse.sources.tables import read_messages
 
 
@@ -71,15 +71,14 @@ def approx_active_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.approx_active_locations(decode.usable_readings(_messages(spark, tables_dir), keep=()))
 
 
-def _checkpointed_usable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checkpoint_root(spark)
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = decode.usable_readings(_messages(spark, tables_dir), keep=("msg_id", "broker_ts"))
-    return usable.select("msg_id", "broker_ts", "timestamp", "location").checkpoint(eager=True)
+    return usable.select("msg_id", "broker_ts", "timestamp", "location")
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each usable reading that arrives after its window would close."""
-    return health.late_readings(_checkpointed_usable(spark, tables_dir))
+    return health.late_readings(_arrivals(spark, tables_dir))
 
 
 def location_load_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,10 +92,5 @@ def sensor_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per location, readings that would miss their window under each watermark.
-
-    The audit reads its input twice (slice maxima, then every row), so the
-    decoded rows are checkpointed to the session's checkpoint folder first:
-    four narrow columns are read twice instead of the JSON being parsed twice.
-    """
-    return health.late_data_audit(_checkpointed_usable(spark, tables_dir))
+    """Per location, readings that would miss their window under each watermark."""
+    return health.late_data_audit(_arrivals(spark, tables_dir))
