@@ -33,11 +33,9 @@ def current_revision(log: DataFrame, rank: list[str], keys: list[str] = KEYS) ->
 
 def current_revision_realtime(log: DataFrame) -> DataFrame:
     """Current 5-minute rows: greatest batch id, then data points, avg, max, min."""
-    cols = [c for c in log.columns]
-    return current_revision(log, REALTIME_RANK).select(*cols)
+    return current_revision(log, REALTIME_RANK).select(*log.columns)
 
 
 def current_revision_hourly(log: DataFrame) -> DataFrame:
     """Current hourly rows: greatest batch id, then the greater average."""
-    cols = [c for c in log.columns]
-    return current_revision(log, HOURLY_RANK).select(*cols)
+    return current_revision(log, HOURLY_RANK).select(*log.columns)
