@@ -11,14 +11,20 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "roadpulse", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create (or fetch) a session configured for the road-sensor jobs.
 
     Readings carry naive UTC times, so the session time zone is pinned to UTC.
     AQE stays on so shuffle partition counts and skewed partitions are fixed at
     run time.  On a cluster leave ``master`` unset and let spark-submit decide.
+    ``rocksdb_state`` keeps streaming window state in RocksDB (off-heap, with
+    incremental checkpoints) instead of executor memory, for many locations.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", UTC)
@@ -33,6 +39,9 @@ def build_session(app_name: str = "roadpulse", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if rocksdb_state:
+        builder = (builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+                   .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     spark = builder.getOrCreate()
     ensure_utc(spark)
     return spark
