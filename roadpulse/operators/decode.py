@@ -59,6 +59,11 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
                   .filter(F.col("reason").isNotNull()))
 
 
+def write_quarantine(messages: DataFrame, path: str) -> None:
+    """Append the messages that are not JSON objects, with their reason, to a quarantine table."""
+    malformed_messages(messages).write.mode("append").parquet(path)
+
+
 def decode_quality_counts(messages: DataFrame) -> DataFrame:
     """One row of counts: messages, undecodable, NULL fields, not traffic, usable.
 

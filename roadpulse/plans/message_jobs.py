@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import decode, health, summaries
-from roadpulse.session import ensure_utc
+from roadpulse.schemas import QUARANTINE
+from roadpulse.session import ensure_utc, run_folder
 from roadpulse.sources.tables import read_messages
 
 
@@ -24,9 +25,11 @@ def sensor_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.traffic_readings(_messages(spark, tables_dir))
 
 
-def malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages whose payload is not a JSON object, with the reason."""
-    return decode.malformed_messages(_messages(spark, tables_dir))
+def malformed_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write messages whose payload is not a JSON object to a quarantine table; return it."""
+    quarantine = quarantine or run_folder(spark, "quarantine")
+    decode.write_quarantine(_messages(spark, tables_dir), quarantine)
+    return spark.read.schema(QUARANTINE).parquet(quarantine)
 
 
 def decode_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

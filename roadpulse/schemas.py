@@ -52,6 +52,16 @@ HOURLY_LOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+# A quarantined message: its topic coordinates, why it failed, and the raw bytes.
+QUARANTINE = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("topic_offset", T.LongType()),
+    T.StructField("broker_ts", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("payload", T.BinaryType()),
+])
+
 # Batch id stamped on rows bulk-loaded from stored readings; any streamed
 # revision (ids 0, 1, ...) outranks it.
 BACKFILL_BATCH_ID = -1

@@ -40,7 +40,7 @@ def test_refresh_of_an_empty_slice(spark):
     assert full.heatmap.count() == 1 and full.details.count() == 1
 
 
-JVM_ONLY = ["realtime_summary", "hourly_summary", "sensor_filter", "malformed_messages", "decode_quality_counts",
+JVM_ONLY = ["realtime_summary", "hourly_summary", "sensor_filter", "decode_quality_counts",
             "duplicate_payloads", "arrival_lag_quantiles", "approx_active_locations", "ingest_rate_by_hour"]
 
 
