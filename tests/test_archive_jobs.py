@@ -77,3 +77,14 @@ def test_approx_active_locations_within_five_percent(spark, tables):
     for day, distinct, readings in exact:
         assert got[day]["readings"] == readings
         assert abs(got[day]["distinct_locations"] - distinct) <= 0.05 * distinct
+
+
+def test_partitioned_log_prunes_old_dates(spark, tmp_path):
+    path = data_dir("sf0.001")
+    log_path = str(tmp_path / "log")
+    summary_log.append_summary(read_realtime_log(spark, path), log_path)
+    recent = summary_log.read_summary_since(spark, log_path, "2026-03-15 22:00:00")
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    expected = read_realtime_log(spark, path).filter(F.col("start_time") >= "2026-03-15 22:00:00")
+    assert_same_rows(spark_rows(recent), spark_rows(expected))
