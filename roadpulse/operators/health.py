@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,18 +127,18 @@ def ingest_rate_by_hour(messages: DataFrame) -> DataFrame:
 
 
 def _exclusive_running_max(value: str, out: str):
-    """Per partition, in row order: the greatest ``value`` among earlier rows."""
+    """Per partition, in row order: the greatest ``value`` among earlier rows (NULLs skipped)."""
     def run(batches):
         carry = None
         for pdf in batches:
-            v = pdf[value]
-            prior = v.cummax().shift(1)
+            v = pdf[value].astype("Int64")
+            prior = v.cummax().ffill().shift(1)
             if carry is not None:
                 prior = prior.fillna(carry).clip(lower=carry)
-            if len(v):
-                top = int(v.max())
-                carry = top if carry is None else max(carry, top)
-            yield pdf.assign(**{out: prior.astype("Int64")})
+            top = v.max()
+            if top is not pd.NA:
+                carry = int(top) if carry is None else max(carry, int(top))
+            yield pdf.assign(**{out: prior})
     return run
 
 

@@ -41,3 +41,12 @@ def test_single_row_and_single_partition(spark):
     df = spark.createDataFrame(rows, "msg_id long, broker_ts timestamp, timestamp timestamp, location string")
     (row,) = prior_max_in_arrival_order(df, "timestamp", ["broker_ts", "msg_id"], partitions=1).collect()
     assert row["prior_max"] is None
+
+
+def test_null_values_are_skipped(spark):
+    rows = [(1, BASE, BASE, "A"), (2, BASE + dt.timedelta(seconds=1), None, "A"),
+            (3, BASE + dt.timedelta(seconds=2), BASE - dt.timedelta(hours=1), "A")]
+    df = spark.createDataFrame(rows, "msg_id long, broker_ts timestamp, timestamp timestamp, location string")
+    got = {r["msg_id"]: r["prior_max"] for r in
+           prior_max_in_arrival_order(df, "timestamp", ["broker_ts", "msg_id"], partitions=1).collect()}
+    assert got == {1: None, 2: BASE, 3: BASE}
