@@ -47,6 +47,35 @@ def day_part_profile(current_hourly: DataFrame) -> DataFrame:
     return out.withColumn("deviation", F.col("mean_avg") - F.col("baseline"))
 
 
+def congestion_windows(current_rows: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Current 5-minute windows whose mean runs at least ``factor`` times their band's baseline.
+
+    The baseline comes from the day part of the window start, so a busy night
+    window stands out as much as a jammed rush hour.  A narrow filter over the
+    current revisions; nothing is shuffled beyond the revision reduction.
+    """
+    start = F.col("start_time")
+    tagged = current_rows.filter(F.col("location").isNotNull() & F.col("avg_traffic_count").isNotNull()).select(
+        "start_time", "location", "avg_traffic_count", "data_points",
+        day_part(start).alias("day_part"), day_part_baseline(start).alias("baseline"))
+    ratio = F.col("avg_traffic_count") / F.col("baseline")
+    return tagged.withColumn("load_ratio", ratio).filter(F.col("load_ratio") >= F.lit(factor))
+
+
+def busiest_hours(current_hourly: DataFrame, top: int = 3) -> DataFrame:
+    """Each location's ``top`` hours of the day (UTC) by mean hourly traffic.
+
+    Hours are first reduced to one row per (location, hour of day), at most
+    24 per location, so the ranking window sorts tiny groups even for a hot
+    location.  Ties rank by the earlier hour.
+    """
+    rows = current_hourly.filter(F.col("location").isNotNull() & F.col("avg_traffic_count").isNotNull())
+    per_hour = rows.groupBy("location", F.hour("start_time").alias("hour_of_day")).agg(
+        F.avg("avg_traffic_count").alias("mean_avg"), F.count(F.lit(1)).alias("hours"))
+    rank = F.row_number().over(Window.partitionBy("location").orderBy(F.desc("mean_avg"), "hour_of_day"))
+    return per_hour.withColumn("rank", rank).filter(F.col("rank") <= top)
+
+
 def summary_reconciliation(current_hourly: DataFrame, current_realtime: DataFrame) -> DataFrame:
     """Each current hourly mean beside the count-weighted mean of its 5-minute rows.
 

@@ -157,6 +157,16 @@ def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         revisions.current_revision_realtime(_realtime_log(spark, tables_dir)))
 
 
+def congestion_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current 5-minute windows at 1.5 times or more of their day part's baseline."""
+    return health.congestion_windows(revisions.current_revision_realtime(_realtime_log(spark, tables_dir)))
+
+
+def busiest_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's three busiest hours of the day by mean hourly traffic."""
+    return health.busiest_hours(revisions.current_revision_hourly(_hourly_log(spark, tables_dir)))
+
+
 @dataclass
 class DashboardRefresh:
     """Everything one dashboard refresh shows, as lazy DataFrames."""

@@ -233,3 +233,29 @@ GROUP BY h.start_time, h.end_time, h.location, h.avg_traffic_count
 """
 
 COMPACT_REALTIME_LOG_SQL = CURRENT_REVISION_REALTIME_SQL
+
+_BANDS = """
+  CASE WHEN hour(start_time) BETWEEN 7 AND 9 OR hour(start_time) BETWEEN 17 AND 19 THEN 'rush'
+       WHEN hour(start_time) BETWEEN 22 AND 23 OR hour(start_time) BETWEEN 0 AND 5 THEN 'night'
+       ELSE 'normal' END AS day_part,
+  CASE WHEN hour(start_time) BETWEEN 7 AND 9 OR hour(start_time) BETWEEN 17 AND 19 THEN 80
+       WHEN hour(start_time) BETWEEN 22 AND 23 OR hour(start_time) BETWEEN 0 AND 5 THEN 20
+       ELSE 50 END AS baseline
+"""
+
+CONGESTION_WINDOWS_SQL = CURRENT + """
+, tagged AS (
+  SELECT start_time, location, avg_traffic_count, data_points, """ + _BANDS + """
+  FROM rt_cur WHERE location IS NOT NULL AND avg_traffic_count IS NOT NULL
+)
+SELECT *, avg_traffic_count / baseline AS load_ratio FROM tagged WHERE avg_traffic_count / baseline >= 1.5
+"""
+
+BUSIEST_HOURS_SQL = CURRENT + """
+, per AS (
+  SELECT location, hour(start_time) AS hour_of_day, avg(avg_traffic_count) AS mean_avg, count(*)::BIGINT AS hours
+  FROM hr_cur WHERE location IS NOT NULL AND avg_traffic_count IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, row_number() OVER (PARTITION BY location ORDER BY mean_avg DESC, hour_of_day) AS rank
+FROM per QUALIFY rank <= 3
+"""
