@@ -108,3 +108,15 @@ def test_current_revision_ranking(spark):
            for r in revisions.current_revision_realtime(realtime_log(spark, rows)).collect()}
     assert out == {(naive("2024-01-01 10:00:00"), "A"): (3.0, 0), (naive("2024-01-01 10:05:00"), "A"): (1.0, None),
                    (naive("2024-01-01 10:10:00"), None): (4.0, 7)}
+
+
+def test_wide_heatmap_matches_long_form_on_stored_log(spark):
+    from roadpulse.plans import dashboard_jobs
+    from tests.support import data_dir
+    path = data_dir("sf0.01")
+    wide = dashboard_jobs.heatmap_wide(spark, path)
+    long = {(r["location"], r["slot"]): r["avg_traffic_count"] for r in dashboard_jobs.heatmap_long(spark, path).collect()}
+    slots = [c for c in wide.columns if c != "location"]
+    assert slots == sorted(slots)
+    cells = {(r["location"], s): r[s] for r in wide.collect() for s in slots}
+    assert cells == long
