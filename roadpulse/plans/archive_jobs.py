@@ -34,7 +34,7 @@ def backfill_realtime(spark: SparkSession, tables_dir: str, start: str = BACKFIL
     ensure_utc(spark)
     rows = backfill.backfill_realtime_rows(read_readings(spark, tables_dir), start, end)
     log_path = log_path or run_folder(spark, "realtime-log")
-    summary_log.append_summary(rows, log_path)
+    summary_log.append_summary(rows, log_path, rebalance=True)
     return (summary_log.read_summary(spark, log_path, REALTIME_LOG.fieldNames())
             .filter(F.col("batch_id") == F.lit(-1)))
 
@@ -45,7 +45,7 @@ def backfill_hourly(spark: SparkSession, tables_dir: str, start: str = BACKFILL_
     ensure_utc(spark)
     rows = backfill.backfill_hourly_rows(read_readings(spark, tables_dir), start, end)
     log_path = log_path or run_folder(spark, "hourly-log")
-    summary_log.append_summary(rows, log_path)
+    summary_log.append_summary(rows, log_path, rebalance=True)
     return (summary_log.read_summary(spark, log_path, HOURLY_LOG.fieldNames())
             .filter(F.col("batch_id") == F.lit(-1)))
 

@@ -23,9 +23,16 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.to_date("start_time"))
 
 
-def append_summary(df: DataFrame, path: str) -> None:
-    """Append summary rows to a date-partitioned Parquet log."""
-    with_day(df).write.mode("append").partitionBy(DAY).parquet(path)
+def append_summary(df: DataFrame, path: str, rebalance: bool = False) -> None:
+    """Append summary rows to a date-partitioned Parquet log.
+
+    ``rebalance`` groups rows by date first (Spark's ``rebalance`` hint, which
+    AQE sizes: small dates merge, large ones split), keeping files few.
+    """
+    rows = with_day(df)
+    if rebalance:
+        rows = rows.hint("rebalance", DAY)
+    rows.write.mode("append").partitionBy(DAY).parquet(path)
 
 
 def read_summary(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
