@@ -5,7 +5,8 @@ object against the fixed four-field schema, permissively.  A field whose JSON
 token does not fit its type becomes NULL while the other fields survive
 (``57.0``, ``"57"`` and values beyond 32 bits are NULL values); a JSON number
 in a string field becomes its text; an ISO timestamp may use ``T`` or a space,
-carry a fraction and an offset, or be a JSON number of epoch seconds.  A
+carry a fraction of up to six digits and an offset, or be a JSON number of
+epoch seconds; other texts (a bare date, an hour alone, words) are NULL.  A
 payload that is not a JSON object decodes to four NULLs.
 
 Everything stays inside the JVM: ``from_json`` does the parsing, and the
@@ -29,6 +30,11 @@ from roadpulse.schemas import READING
 
 # Event time is written with all six fraction digits and no offset (UTC).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Event time as read: date, 'T' or a space, time, an optional fraction of up
+# to six digits and an optional offset ("+02:00" or "Z").  Anything else,
+# such as a bare date or seven fraction digits, reads as NULL; a JSON number
+# is read as epoch seconds.
+TIMESTAMP_READ_FORMAT = "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSSSSS][XXX]"
 
 READING_FIELDS = [f.name for f in READING.fields]
 
@@ -38,7 +44,7 @@ def _text(payload: Column) -> Column:
 
 
 def _parsed(payload: Column) -> Column:
-    return F.from_json(_text(payload), READING)
+    return F.from_json(_text(payload), READING, {"timestampFormat": TIMESTAMP_READ_FORMAT})
 
 
 def is_json_object(payload: Column, parsed: Column | None = None) -> Column:

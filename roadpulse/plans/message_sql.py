@@ -7,7 +7,7 @@ states the rule.
 """
 
 # Messages decoded by the permissive four-field rule.
-DECODED = """
+DECODED = r"""
 WITH msg AS (
   SELECT msg_id, topic_partition, topic_offset, broker_ts, payload,
          try(decode(payload)) AS txt
@@ -24,7 +24,9 @@ WITH msg AS (
   SELECT msg_id, topic_partition, topic_offset, broker_ts, payload, is_obj,
     CASE WHEN is_obj THEN
       CASE json_type(txt, '$.timestamp')
-        WHEN 'VARCHAR' THEN try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ)
+        WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(txt, '$.timestamp'),
+                 '\d{4}-\d{2}-\d{2} ?T?\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+             THEN try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) END
         WHEN 'UBIGINT' THEN to_timestamp(CAST(json_extract(txt, '$.timestamp') AS BIGINT))
         WHEN 'BIGINT' THEN to_timestamp(CAST(json_extract(txt, '$.timestamp') AS BIGINT))
       END

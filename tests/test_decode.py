@@ -41,6 +41,14 @@ CASES = [
      (naive("2024-01-01 10:00:00"), "A ", "Traffic", 5)),
     (b'{"timestamp": "2024-01-01T10:00:00", "location": "Z\xc3\xbcrich", "sensor_type": "traffic", "value": 5}',
      (naive("2024-01-01 10:00:00"), "Zürich", "traffic", 5)),
+    (b'{"timestamp": "2024-01-01T10:00:00Z", "location": "A", "sensor_type": "traffic", "value": 5}',
+     (naive("2024-01-01 10:00:00"), "A", "traffic", 5)),
+    (b'{"timestamp": "2024-01-01", "location": "A", "sensor_type": "traffic", "value": 5}',
+     (None, "A", "traffic", 5)),
+    (b'{"timestamp": "2024-01-01T10:00:00.1234567", "location": "A", "sensor_type": "traffic", "value": 5}',
+     (None, "A", "traffic", 5)),
+    (b'{"timestamp": "2024-01-01T10", "location": "A", "sensor_type": "traffic", "value": 5}',
+     (None, "A", "traffic", 5)),
     (b'{}', (None, None, None, None)),
 ]
 
