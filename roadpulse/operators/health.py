@@ -47,6 +47,26 @@ def day_part_profile(current_hourly: DataFrame) -> DataFrame:
     return out.withColumn("deviation", F.col("mean_avg") - F.col("baseline"))
 
 
+def sensor_gaps(current_rows: DataFrame, window_minutes: int = 5) -> DataFrame:
+    """Silences per location: runs of missing windows between two windows with data.
+
+    One row per gap: the end of the last window with data before it
+    (``silent_from``), the start of the next one (``silent_until``) and the
+    number of whole windows missing between them.  Windows with
+    ``data_points`` 0 count as silent.  The window function is partitioned by
+    location over current 5-minute rows, whose number per location follows
+    the time span, not the location's reading volume.
+    """
+    rows = current_rows.filter(F.col("location").isNotNull() & (F.col("data_points") > 0)).select(
+        "location", "start_time", "end_time")
+    previous = F.lag("end_time").over(Window.partitionBy("location").orderBy("start_time"))
+    gaps = rows.withColumn("silent_from", previous).filter(F.col("silent_from") < F.col("start_time"))
+    missing = F.floor((F.unix_seconds(F.col("start_time")) - F.unix_seconds(F.col("silent_from")))
+                      / F.lit(60 * window_minutes)).cast("bigint")
+    return gaps.select("location", "silent_from", F.col("start_time").alias("silent_until"),
+                       missing.alias("missing_windows"))
+
+
 def congestion_windows(current_rows: DataFrame, factor: float = 1.5) -> DataFrame:
     """Current 5-minute windows whose mean runs at least ``factor`` times their band's baseline.
 

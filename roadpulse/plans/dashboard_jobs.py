@@ -157,6 +157,11 @@ def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         revisions.current_revision_realtime(_realtime_log(spark, tables_dir)))
 
 
+def sensor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's silences between 5-minute windows with data."""
+    return health.sensor_gaps(revisions.current_revision_realtime(_realtime_log(spark, tables_dir)))
+
+
 def congestion_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current 5-minute windows at 1.5 times or more of their day part's baseline."""
     return health.congestion_windows(revisions.current_revision_realtime(_realtime_log(spark, tables_dir)))

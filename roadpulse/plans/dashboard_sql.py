@@ -259,3 +259,13 @@ BUSIEST_HOURS_SQL = CURRENT + """
 SELECT *, row_number() OVER (PARTITION BY location ORDER BY mean_avg DESC, hour_of_day) AS rank
 FROM per QUALIFY rank <= 3
 """
+
+SENSOR_GAPS_SQL = CURRENT + """
+, seen AS (
+  SELECT location, start_time, lag(end_time) OVER (PARTITION BY location ORDER BY start_time) AS silent_from
+  FROM rt_cur WHERE location IS NOT NULL AND data_points > 0
+)
+SELECT location, silent_from, start_time AS silent_until,
+       CAST(floor((epoch(start_time) - epoch(silent_from)) / 300) AS BIGINT) AS missing_windows
+FROM seen WHERE silent_from < start_time
+"""
