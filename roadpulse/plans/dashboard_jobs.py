@@ -6,7 +6,7 @@ the end of the stored logs' span.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,17 +172,39 @@ def busiest_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.busiest_hours(revisions.current_revision_hourly(_hourly_log(spark, tables_dir)))
 
 
-@dataclass
 class DashboardRefresh:
-    """Everything one dashboard refresh shows, as lazy DataFrames."""
+    """Everything one dashboard refresh shows, as lazy DataFrames.
 
-    summary: DataFrame
-    realtime: DataFrame
-    hourly: DataFrame
-    details: DataFrame
-    heatmap: DataFrame
-    realtime_trend: DataFrame
-    hourly_trend: DataFrame
+    Views are built on first access, so asking only for ``summary`` does not
+    run the heat map's slot discovery.
+    """
+
+    def __init__(self, realtime_slice: DataFrame, hourly_slice: DataFrame, summary: DataFrame):
+        self._rt, self._hr, self.summary = realtime_slice, hourly_slice, summary
+
+    @cached_property
+    def realtime(self) -> DataFrame:
+        return views.newest_first(self._rt.select(*REALTIME_COLUMNS))
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        return views.newest_first(self._hr.select(*HOURLY_COLUMNS))
+
+    @cached_property
+    def details(self) -> DataFrame:
+        return views.details(self._rt)
+
+    @cached_property
+    def heatmap(self) -> DataFrame:
+        return views.heatmap_long(self._rt)
+
+    @cached_property
+    def realtime_trend(self) -> DataFrame:
+        return views.trend_series(self._rt)
+
+    @cached_property
+    def hourly_trend(self) -> DataFrame:
+        return views.trend_series(self._hr)
 
 
 def refresh(realtime_log: DataFrame, hourly_log: DataFrame, as_of=AS_OF,
@@ -209,14 +231,7 @@ def refresh(realtime_log: DataFrame, hourly_log: DataFrame, as_of=AS_OF,
                         *count_cols)
     folded = lhs.unionByName(rhs).agg(*[F.max(c).alias(c) for c in kpi_cols + count_cols])
     summary = folded.withColumn("has_data", (F.col("realtime_records") > 0) | (F.col("hourly_records") > 0))
-    return DashboardRefresh(
-        summary=summary,
-        realtime=views.newest_first(rt.select(*REALTIME_COLUMNS)),
-        hourly=views.newest_first(hr.select(*HOURLY_COLUMNS)),
-        details=views.details(rt),
-        heatmap=views.heatmap_long(rt),
-        realtime_trend=views.trend_series(rt),
-        hourly_trend=views.trend_series(hr))
+    return DashboardRefresh(rt, hr, summary)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
