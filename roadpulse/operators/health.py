@@ -192,7 +192,7 @@ def _exclusive_running_max(value: str, out: str):
 
 
 def prior_max_in_arrival_order(rows: DataFrame, value: str, arrival: list[str],
-                               partitions: int | None = None) -> DataFrame:
+                               partitions: int | None = None, prepare=None) -> DataFrame:
     """Add ``prior_max``: the greatest ``value`` among rows arriving strictly earlier.
 
     A running maximum over one global order would put every row in one task,
@@ -207,13 +207,19 @@ def prior_max_in_arrival_order(rows: DataFrame, value: str, arrival: list[str],
     exclusive running maximum inside each partition in arrival order; that
     sequential scan is the one step Spark's operators cannot express without
     a shuffle, so it runs in ``mapInPandas`` over Arrow batches.
+
+    Range partitioning samples its input in a pass of its own.  ``prepare``
+    (a DataFrame function, e.g. decoding and filtering raw messages) runs
+    after the shuffle, so that pass only reads the arrival key of ``rows``.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = rows.withColumn("_v", F.unix_micros(F.col(value)))
-    ordered = (keyed.repartitionByRange(n, *[F.col(c) for c in arrival])
-                    .sortWithinPartitions(*arrival)
+    ranged = rows.repartitionByRange(n, *[F.col(c) for c in arrival])
+    if prepare is not None:
+        ranged = prepare(ranged)
+    keyed = ranged.withColumn("_v", F.unix_micros(F.col(value)))
+    ordered = (keyed.sortWithinPartitions(*arrival)
                     .withColumn("_part", F.spark_partition_id())
                     .checkpoint(eager=True))
 
@@ -241,13 +247,13 @@ def _late_flags(with_max: DataFrame, short_window: str, short_delay: str, long_w
 
 
 def late_readings(usable: DataFrame, short_window: str = "5 minutes", short_delay: str = "10 minutes",
-                  long_window: str = "1 hour", long_delay: str = "1 hour") -> DataFrame:
+                  long_window: str = "1 hour", long_delay: str = "1 hour", prepare=None) -> DataFrame:
     """The readings behind :func:`late_data_audit`: each usable reading that is late.
 
     One row per reading late under either watermark, with the watermark
     input it met (``prior_max``, the greatest earlier event time) and both flags.
     """
-    with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"])
+    with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"], prepare=prepare)
     late_short, late_long = _late_flags(with_max, short_window, short_delay, long_window, long_delay)
     return (with_max.select("msg_id", "broker_ts", "timestamp", "location", "prior_max",
                             late_short.alias("late_5min"), late_long.alias("late_hourly"))
@@ -282,16 +288,17 @@ def sensor_type_mix(decoded: DataFrame) -> DataFrame:
 
 
 def late_data_audit(usable: DataFrame, short_window: str = "5 minutes", short_delay: str = "10 minutes",
-                    long_window: str = "1 hour", long_delay: str = "1 hour") -> DataFrame:
+                    long_window: str = "1 hour", long_delay: str = "1 hour", prepare=None) -> DataFrame:
     """Per location, readings that would arrive after their window closed.
 
-    ``usable`` needs ``msg_id``, ``broker_ts``, ``timestamp`` and ``location``.
+    ``usable`` needs ``msg_id``, ``broker_ts``, ``timestamp`` and ``location``,
+    or gets them from ``prepare`` (applied after the arrival-order shuffle).
     The watermark a row meets is the greatest event time among rows that
     arrived strictly earlier (by broker time, then message id), minus the
     delay; a row is late when its window ends at or before it.  This is the
     ideal watermark, independent of micro-batch timing.
     """
-    with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"])
+    with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"], prepare=prepare)
     late_short, late_long = _late_flags(with_max, short_window, short_delay, long_window, long_delay)
     zero = F.lit(0).cast("bigint")
     return with_max.groupBy("location").agg(
