@@ -11,13 +11,16 @@ TRAFFIC = "traffic"
 
 
 def decode_readings(messages: DataFrame, payload: str = "payload",
-                    keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+                    keep: tuple[str, ...] = ("msg_id",), keep_partitioning: bool = False) -> DataFrame:
     """One row per message: the ``keep`` columns and the four reading fields.
 
     All messages stay, repeats included; payloads that are not JSON objects
     decode to four NULLs.  Only ``keep`` and ``payload`` are read from the scan.
+    ``keep_partitioning`` decodes the rows where they are, for input whose
+    partitioning matters (never dealt round-robin by :func:`spread`).
     """
-    return parse_payloads(spread(messages), list(keep), payload).select(*keep, *decoded_columns(payload))
+    source = messages if keep_partitioning else spread(messages)
+    return parse_payloads(source, list(keep), payload).select(*keep, *decoded_columns(payload))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -41,14 +44,17 @@ def filter_sensor(readings: DataFrame, sensor_type: str = TRAFFIC) -> DataFrame:
     return readings.filter(F.col("sensor_type") == F.lit(sensor_type))
 
 
-def traffic_readings(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+def traffic_readings(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",),
+                     keep_partitioning: bool = False) -> DataFrame:
     """Decoded messages that the summaries aggregate: exactly ``traffic``."""
-    return filter_sensor(decode_readings(messages, keep=keep))
+    return filter_sensor(decode_readings(messages, keep=keep, keep_partitioning=keep_partitioning))
 
 
-def usable_readings(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+def usable_readings(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",),
+                    keep_partitioning: bool = False) -> DataFrame:
     """Traffic readings with an event time, the rows a window can hold."""
-    return traffic_readings(messages, keep=keep).filter(F.col("timestamp").isNotNull())
+    return (traffic_readings(messages, keep=keep, keep_partitioning=keep_partitioning)
+            .filter(F.col("timestamp").isNotNull()))
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:

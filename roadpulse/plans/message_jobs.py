@@ -79,7 +79,7 @@ def _raw_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _usable_arrivals(ranged: DataFrame) -> DataFrame:
     """Decode range-partitioned messages into the audit's four columns."""
-    usable = decode.usable_readings(ranged, keep=("msg_id", "broker_ts"))
+    usable = decode.usable_readings(ranged, keep=("msg_id", "broker_ts"), keep_partitioning=True)
     return usable.select("msg_id", "broker_ts", "timestamp", "location")
 
 

@@ -50,3 +50,17 @@ def test_null_values_are_skipped(spark):
     got = {r["msg_id"]: r["prior_max"] for r in
            prior_max_in_arrival_order(df, "timestamp", ["broker_ts", "msg_id"], partitions=1).collect()}
     assert got == {1: None, 2: BASE, 3: BASE}
+
+
+def test_audit_keeps_arrival_order_with_few_shuffle_partitions(spark):
+    from roadpulse.plans import message_jobs
+    from tests.support import data_dir, spark_rows
+    path = data_dir("sf0.01")
+    default = spark_rows(message_jobs.late_data_audit(spark, path))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        few = spark_rows(message_jobs.late_data_audit(spark, path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(few, key=repr) == sorted(default, key=repr)
