@@ -151,13 +151,14 @@ def arrival_lag_quantiles(usable: DataFrame, accuracy: int = 1000) -> DataFrame:
                       F.col("q")[1].alias("lag_p95"), F.col("q")[2].alias("lag_p99"))
 
 
-def approx_active_locations(usable: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_active_locations(usable: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting locations per UTC day (HyperLogLog++).
 
-    At ``rsd`` 0.02 the sketch has 4,096 registers: up to about ten thousand
-    locations a day it counts by linear counting and is nearly exact, and
-    beyond that its standard error is 2%.  Each task keeps one sketch per day,
-    so the shuffle carries sketches, not locations.
+    At ``rsd`` 0.01 the sketch has 16,384 registers: its standard error is
+    1%, and for small daily counts, where one register collision is a large
+    share, collisions stay rare (a 4,096-register sketch was 3.3% off on a
+    day of 61 locations).  Each task keeps one sketch per day, so the shuffle
+    carries sketches, not locations.
     """
     rows = usable.filter(F.col("location").isNotNull())
     return rows.groupBy(F.to_date("timestamp").alias("day")).agg(
