@@ -37,8 +37,13 @@ def _trigger(args) -> dict:
 
 def cmd_stream(spark: SparkSession, args) -> None:
     from roadpulse.streaming import summary_stream
-    queries = summary_stream.start_pipeline(_messages(spark, args), args.realtime_log, args.hourly_log,
-                                            args.checkpoint, _trigger(args))
+    if args.readings:
+        queries = summary_stream.start_shared_pipeline(spark, _messages(spark, args), args.readings,
+                                                       args.realtime_log, args.hourly_log, args.checkpoint,
+                                                       _trigger(args), args.max_files_per_trigger)
+    else:
+        queries = summary_stream.start_pipeline(_messages(spark, args), args.realtime_log, args.hourly_log,
+                                                args.checkpoint, _trigger(args))
     summary_stream.await_all(queries)
 
 
@@ -97,6 +102,7 @@ def parser() -> argparse.ArgumentParser:
     _source_args(p)
     p.add_argument("--realtime-log")
     p.add_argument("--hourly-log")
+    p.add_argument("--readings", help="decode once into this traffic readings table and summarise from it")
 
     p = sub.add_parser("ingest", help="messages into readings and quarantine tables")
     _source_args(p)

@@ -43,3 +43,15 @@ def test_backfill_rejects_an_unaligned_range(spark, tmp_path):
     with pytest.raises(ValueError):
         cli.cmd_backfill(spark, cli.parser().parse_args(
             ["backfill", "--readings", str(tmp_path), "--start", "2024-01-01 09:01:00", "--end", "2024-01-01 10:00:00"]))
+
+
+def test_stream_can_decode_once(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    messages(spark, [reading("2024-01-01T10:01:00", "A", 10), reading("2024-01-01T10:02:00", "A", 20)]).write.parquet(folder)
+    rt = str(tmp_path / "rt")
+    cli.cmd_stream(spark, cli.parser().parse_args(
+        ["stream", "--folder", folder, "--checkpoint", str(tmp_path / "ck"), "--once", "--realtime-log", rt,
+         "--readings", str(tmp_path / "readings")]))
+    (row,) = cli._read_log(spark, rt).collect()
+    assert (row["avg_traffic_count"], row["data_points"]) == (15.0, 2)
+    assert spark.read.parquet(str(tmp_path / "readings")).count() == 2
