@@ -71,3 +71,22 @@ def test_decoding_scans_only_the_payload(spark):
     assert "ReadSchema: struct<payload:binary>" in plan
     assert plan.count("from_json") == 1
     assert df.filter(F.col("data_points") < 0).count() == 0
+
+
+BATCH_JOBS = [(message_jobs, n) for n in [
+    "decode_readings", "sensor_filter", "decode_quality_counts", "duplicate_payloads", "realtime_summary",
+    "hourly_summary", "daily_summary", "ingest_rate_by_hour", "arrival_lag_quantiles", "approx_active_locations",
+    "location_load_share", "sensor_type_mix"]] + [(dashboard_jobs, n) for n in [
+    "dashboard_refresh", "recent_realtime", "recent_realtime_raw", "recent_hourly", "recent_hourly_raw", "details",
+    "latest_per_location", "latest_per_location_raw", "network_kpis", "network_kpis_raw", "kpi_cards",
+    "record_counts", "record_counts_raw", "heatmap_long", "heatmap_long_raw", "heatmap_wide", "realtime_trend",
+    "hourly_trend", "offline_locations", "kpi_timeline", "current_revision_realtime", "current_revision_hourly",
+    "window_coverage", "day_part_tags", "day_part_profile", "summary_reconciliation", "congestion_windows",
+    "busiest_hours", "sensor_gaps"]]
+
+
+@pytest.mark.parametrize("module,name", BATCH_JOBS, ids=[n for _, n in BATCH_JOBS])
+def test_plans_hold_no_cartesian_product_or_row_udf(spark, module, name):
+    plan = getattr(module, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert banned not in plan, banned
