@@ -7,7 +7,8 @@ Commands:
 - ``ingest``: decode messages into a typed readings table and a quarantine.
 - ``backfill``: load 5-minute and hourly summaries of stored readings for a
   window-aligned range into the logs, stamped with batch id -1.
-- ``compact``: merge a 5-minute revision log into a compacted table.
+- ``compact``: merge a 5-minute (or, with ``--hourly``, hourly) revision log
+  into a compacted table.
 - ``dashboard``: write one dashboard refresh (KPI row, slices, heat map,
   trend series, details) as Parquet under an output folder.
 """
@@ -69,8 +70,10 @@ def cmd_backfill(spark: SparkSession, args) -> None:
 
 
 def cmd_compact(spark: SparkSession, args) -> None:
+    from roadpulse.operators.revisions import current_revision_hourly, current_revision_realtime
     from roadpulse.sources.summary_log import merge_current_revisions
-    merge_current_revisions(spark, _read_log(spark, args.log), args.table, args.staging)
+    reduce = current_revision_hourly if args.hourly else current_revision_realtime
+    merge_current_revisions(spark, _read_log(spark, args.log), args.table, args.staging, reduce)
 
 
 def cmd_dashboard(spark: SparkSession, args) -> None:
@@ -116,8 +119,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--realtime-log")
     p.add_argument("--hourly-log")
 
-    p = sub.add_parser("compact", help="merge a 5-minute log into a compacted table")
+    p = sub.add_parser("compact", help="merge a revision log into a compacted table")
     p.add_argument("--log", required=True)
+    p.add_argument("--hourly", action="store_true", help="the log is hourly (rank by batch id, then average)")
     p.add_argument("--table", required=True)
     p.add_argument("--staging", required=True)
 

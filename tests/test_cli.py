@@ -55,3 +55,20 @@ def test_stream_can_decode_once(spark, tmp_path):
     (row,) = cli._read_log(spark, rt).collect()
     assert (row["avg_traffic_count"], row["data_points"]) == (15.0, 2)
     assert spark.read.parquet(str(tmp_path / "readings")).count() == 2
+
+
+def test_compact_an_hourly_log(spark, tmp_path):
+    from tests.rows import utc
+    import datetime as dt
+    rows = [(utc("2024-01-01 10:00:00"), utc("2024-01-01 11:00:00"), "A", 10.0, 1),
+            (utc("2024-01-01 10:00:00"), utc("2024-01-01 11:00:00"), "A", 30.0, 2),
+            (utc("2024-01-01 10:00:00"), utc("2024-01-01 11:00:00"), "A", 30.0, 2)]
+    log = str(tmp_path / "hourly")
+    spark.createDataFrame(rows, "start_time timestamp, end_time timestamp, location string, "
+                                "avg_traffic_count double, batch_id long").write.parquet(log)
+    table = str(tmp_path / "compact")
+    cli.cmd_compact(spark, cli.parser().parse_args(
+        ["compact", "--hourly", "--log", log, "--table", table, "--staging", str(tmp_path / "stage")]))
+    (row,) = cli._read_log(spark, table).collect()
+    assert (row["avg_traffic_count"], row["batch_id"]) == (30.0, 2)
+    assert row["end_time"] - row["start_time"] == dt.timedelta(hours=1)
