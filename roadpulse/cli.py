@@ -98,7 +98,7 @@ def _source_args(p: argparse.ArgumentParser) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
-    top = argparse.ArgumentParser(prog="roadpulse", description=__doc__.split("\n")[0])
+    top = argparse.ArgumentParser(prog="roadpulse", description="Road-sensor analytics jobs on Spark.")
     sub = top.add_subparsers(dest="command", required=True)
 
     p = sub.add_parser("stream", help="streaming summaries into the revision logs")
