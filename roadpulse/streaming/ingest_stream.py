@@ -2,10 +2,11 @@
 
 Each micro-batch is decoded once; rows whose payload is a JSON object go to
 the readings table (no sensor filter), the rest to the quarantine with their
-reason.  Both tables are partitioned by micro-batch id and written with
-dynamic partition overwrite, so a replayed micro-batch replaces its own
-partition instead of adding rows twice; the checkpoint makes a restart resume
-where the last run stopped.
+reason.  The readings are partitioned by event date and then micro-batch id,
+the quarantine by broker date and micro-batch id, and both are written with
+dynamic partition overwrite: readers prune by date, and a replayed
+micro-batch replaces exactly the partitions it wrote before instead of adding
+rows twice.  The checkpoint makes a restart resume where the last run stopped.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from roadpulse.functions.codec import READING_FIELDS, decoded_columns, parse_pay
 
 INGEST_QUERY = "ingest_readings"
 BATCH = "ingest_batch"
+DAY = "day"
 
 
 def split_messages(messages: DataFrame) -> DataFrame:
@@ -41,10 +43,11 @@ def ingest_writer(readings_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         split = split_messages(batch).persist()
         try:
-            for part, path in ((readings_part, readings_path), (quarantine_part, quarantine_path)):
-                (part(split).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            targets = ((readings_part, readings_path, "timestamp"), (quarantine_part, quarantine_path, "broker_ts"))
+            for part, path, ts in targets:
+                (part(split).withColumn(DAY, F.to_date(ts)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
                      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy(BATCH).parquet(path))
+                     .partitionBy(DAY, BATCH).parquet(path))
         finally:
             split.unpersist()
     return write
