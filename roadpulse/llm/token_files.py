@@ -148,7 +148,9 @@ def read_token_files(manifest: DataFrame, batch_ids: int = 1 << 20) -> DataFrame
                     ], ["doc_id", "start", "ids"])
                     first = last
 
-    return (files.repartition(F.col("path")).mapInArrow(read, "doc_id long, start long, ids binary"))
+    # A task for each file: the rows are few and short, but what they name is not.
+    return (files.repartition(max(1, manifest.count()))
+            .mapInArrow(read, "doc_id long, start long, ids binary"))
 
 
 def document_token_files(spark: SparkSession, tables: str, tokenizer: str | None = None,
