@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import read_table, stored
 
 
+#: Runs of letters, digits and non-ASCII characters.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
 def lowered_words(text: str) -> Column:
-    """Runs of letters, digits and non-ASCII characters, with A-Z in lower case; NULL has none."""
+    """The words of a text, with A-Z in lower case; NULL has none."""
     lowered = F.translate(F.coalesce(F.col(text), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
 
 
 def rare_anchors(items: DataFrame, frequencies: DataFrame, window: int) -> DataFrame:
@@ -84,8 +88,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, n
                        F.col(text_col).alias("body"), *([F.struct(*docs.columns).alias("whole")] if row_col else []))
     both = rows.alias("d").join(places_to_compare.alias("p"), F.col("d.id").eqNullSafe(F.col("p.id"))
                                 & (F.col("d.text_hash") == F.col("p.text_hash")), "left")
-    compared = both.select("d.id", lowered_words("body").alias("words"), "places", *(["whole"] if row_col else [])).selectExpr(
-        "id", "size(words) as n_words", *(["whole"] if row_col else []), f"""
+    compared = both.select("d.id", F.coalesce(F.regexp_count("body", F.lit(WORD)), F.lit(0)).alias("n_words"), "places",
+                           F.when(F.col("places").isNotNull(), lowered_words("body")).alias("words"),
+                           *(["whole"] if row_col else [])).selectExpr(
+        "id", "n_words", *(["whole"] if row_col else []), f"""
         flatten(transform(coalesce(places, array()), p -> transform(
             sequence(0, greatest(size(p.wanted) - {window}, 0)),
             first -> struct(p.name as item, p.shift + first as start,
