@@ -59,14 +59,12 @@ def cmd_backfill(spark: SparkSession, args) -> None:
     from roadpulse.operators import backfill
     from roadpulse.sources.summary_log import append_summary
     backfill.check_aligned(args.start, args.end, "1 hour" if args.hourly_log else "5 minutes")
-    backfill.check_aligned(args.start, args.end, "5 minutes")
+    wanted = [(args.realtime_log, backfill.backfill_realtime_rows),
+              (args.hourly_log, backfill.backfill_hourly_rows)]
     readings = spark.read.parquet(args.readings)
-    realtime = backfill.backfill_realtime_rows(readings, args.start, args.end)
-    hourly = backfill.backfill_hourly_rows(readings, args.start, args.end)
-    if args.realtime_log:
-        append_summary(realtime, args.realtime_log)
-    if args.hourly_log:
-        append_summary(hourly, args.hourly_log)
+    for log, rows in wanted:
+        if log:
+            append_summary(rows(readings, args.start, args.end), log)
 
 
 def cmd_compact(spark: SparkSession, args) -> None:
@@ -77,12 +75,10 @@ def cmd_compact(spark: SparkSession, args) -> None:
 
 
 def cmd_dashboard(spark: SparkSession, args) -> None:
-    from roadpulse.plans.dashboard_jobs import refresh
+    from roadpulse.plans.dashboard_jobs import refresh, write_refresh
     views = refresh(_read_log(spark, args.realtime_log), _read_log(spark, args.hourly_log), args.as_of,
                     args.expected_locations)
-    out = args.out.rstrip("/")
-    for name in ("summary", "realtime", "hourly", "details", "heatmap", "realtime_trend", "hourly_trend"):
-        getattr(views, name).write.mode("overwrite").parquet(f"{out}/{name}")
+    write_refresh(views, args.out)
 
 
 def _source_args(p: argparse.ArgumentParser) -> None:

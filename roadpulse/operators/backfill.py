@@ -13,9 +13,10 @@ from roadpulse.schemas import BACKFILL_BATCH_ID
 
 
 def _parse(ts) -> dt.datetime:
-    if isinstance(ts, dt.datetime):
-        return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
-    return dt.datetime.fromisoformat(str(ts)).replace(tzinfo=dt.timezone.utc)
+    """A time with its offset, if it has one, and otherwise in UTC."""
+    if not isinstance(ts, dt.datetime):
+        ts = dt.datetime.fromisoformat(str(ts))
+    return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
 
 
 def check_aligned(start, end, window: str) -> tuple[dt.datetime, dt.datetime]:

@@ -11,32 +11,15 @@ TRAFFIC = "traffic"
 
 
 def decode_readings(messages: DataFrame, payload: str = "payload",
-                    keep: tuple[str, ...] = ("msg_id",), keep_partitioning: bool = False) -> DataFrame:
+                    keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """One row per message: the ``keep`` columns and the four reading fields.
 
     All messages stay, repeats included; payloads that are not JSON objects
     decode to four NULLs.  Only ``keep`` and ``payload`` are read from the scan.
-    ``keep_partitioning`` decodes the rows where they are, for input whose
-    partitioning matters (never dealt round-robin by :func:`spread`).
+    Rows are decoded where they are; call ``repartition`` first if a table's few
+    large files give too few tasks.
     """
-    source = messages if keep_partitioning else spread(messages)
-    return parse_payloads(source, list(keep), payload).select(*keep, *decoded_columns(payload))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits.
-
-    JSON decoding is the costly step, and a table stored in a few large row
-    groups scans as a few tasks.  Only then are rows dealt round-robin to
-    ``defaultParallelism`` partitions; a table scanned as many splits (the
-    usual case at scale) is left alone, so no shuffle is added.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return parse_payloads(messages, list(keep), payload).select(*keep, *decoded_columns(payload))
 
 
 def filter_sensor(readings: DataFrame, sensor_type: str = TRAFFIC) -> DataFrame:
@@ -44,23 +27,21 @@ def filter_sensor(readings: DataFrame, sensor_type: str = TRAFFIC) -> DataFrame:
     return readings.filter(F.col("sensor_type") == F.lit(sensor_type))
 
 
-def traffic_readings(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",),
-                     keep_partitioning: bool = False) -> DataFrame:
+def traffic_readings(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Decoded messages that the summaries aggregate: exactly ``traffic``."""
-    return filter_sensor(decode_readings(messages, keep=keep, keep_partitioning=keep_partitioning))
+    return filter_sensor(decode_readings(messages, keep=keep))
 
 
-def usable_readings(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",),
-                    keep_partitioning: bool = False) -> DataFrame:
+def usable_readings(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Traffic readings with an event time, the rows a window can hold."""
-    return (traffic_readings(messages, keep=keep, keep_partitioning=keep_partitioning)
+    return (traffic_readings(messages, keep=keep)
             .filter(F.col("timestamp").isNotNull()))
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not a JSON object, with the reason and raw bytes."""
     keep = ["msg_id", "topic_partition", "topic_offset", "broker_ts"]
-    parsed = parse_payloads(spread(messages), keep)
+    parsed = parse_payloads(messages, keep)
     return (parsed.select(*keep, problem_column().alias("reason"), "payload")
                   .filter(F.col("reason").isNotNull()))
 
@@ -76,7 +57,7 @@ def decode_quality_counts(messages: DataFrame) -> DataFrame:
     A single global aggregation; each task counts its share and only one row
     per task reaches the final merge.
     """
-    parsed = parse_payloads(spread(messages), [])
+    parsed = parse_payloads(messages, [])
     decoded = parsed.select(problem_column().alias("problem"), F.struct(*decoded_columns()).alias("r"))
     ok = F.col("problem").isNull()
     traffic = F.col("r.sensor_type") == F.lit(TRAFFIC)

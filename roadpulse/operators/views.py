@@ -21,8 +21,6 @@ SNAPSHOT_COLUMNS = ["start_time", "end_time", "location", "avg_traffic_count",
                     "max_traffic_count", "min_traffic_count", "data_points"]
 KPI_COLUMNS = ["avg_traffic", "stddev_traffic", "active_locations", "online_status",
                "total_data_points", "last_update"]
-# All HH:mm labels of a day: the bound on heat-map columns.
-MAX_SLOTS = 24 * 60
 
 
 def recent(summary: DataFrame, lookback: str = SHORT_LOOKBACK, as_of=None) -> DataFrame:
@@ -55,24 +53,25 @@ def _latest(column: str, order: list[Column]) -> Column:
 
 
 def latest_per_location(recent_rows: DataFrame, columns: list[str] = SNAPSHOT_COLUMNS,
-                        tie_break: list[str] | None = None) -> DataFrame:
+                        tie_break: list[str] | None = None, named_only: bool = True) -> DataFrame:
     """Each location's newest non-NULL value of every column.
 
     Columns are taken independently, so one row can mix windows.  Rows with a
-    NULL location are ignored.  On a current-revision slice a location has
+    NULL location are ignored, or give a row of their own without ``named_only``.  On a current-revision slice a location has
     one row per start time; on a raw log ``tie_break`` orders the revisions
     that share the newest start time (each NULL ranking lowest).
     """
     order = [F.col("start_time")] + [F.col(c) for c in (tie_break or [])]
     aggs = [_latest(c, order) for c in columns if c != "location"]
-    out = (recent_rows.filter(F.col("location").isNotNull())
-                      .groupBy("location").agg(*aggs))
+    rows = recent_rows.filter(F.col("location").isNotNull()) if named_only else recent_rows
+    out = rows.groupBy("location").agg(*aggs)
     return out.select(*columns)
 
 
-def latest_per_location_raw(raw_rows: DataFrame, columns: list[str] = SNAPSHOT_COLUMNS) -> DataFrame:
+def latest_per_location_raw(raw_rows: DataFrame, columns: list[str] = SNAPSHOT_COLUMNS,
+                            named_only: bool = True) -> DataFrame:
     """The snapshot over raw revisions: ties go to more data points, then the later batch."""
-    return latest_per_location(raw_rows, columns, tie_break=["data_points", "batch_id"])
+    return latest_per_location(raw_rows, columns, ["data_points", "batch_id"], named_only)
 
 
 def network_kpis(latest: DataFrame, expected_locations: int = EXPECTED_LOCATIONS,
@@ -80,23 +79,29 @@ def network_kpis(latest: DataFrame, expected_locations: int = EXPECTED_LOCATIONS
     """The KPI cards over one latest row per location.
 
     ``stddev_traffic`` is the sample deviation across locations (NULL with
-    fewer than two values); ``last_update`` is the newest window start.  An
-    empty snapshot gives no row unless ``keep_empty``.
+    fewer than two values); ``last_update`` is the newest window start.  A row
+    without a location counts for none of them, but shows that the slice has
+    data.  An empty snapshot gives no row unless ``keep_empty``.
     """
-    out = latest.agg(
-        F.avg("avg_traffic_count").alias("avg_traffic"),
-        F.stddev_samp("avg_traffic_count").alias("stddev_traffic"),
-        F.count(F.lit(1)).alias("active_locations"),
-        F.coalesce(F.sum("data_points"), F.lit(0).cast("bigint")).alias("total_data_points"),
-        F.max("start_time").alias("last_update"))
+    out = latest.agg(F.count(F.lit(1)).alias("groups"), *_kpi_columns())
     if not keep_empty:
-        out = out.filter(F.col("active_locations") > 0)
-    status = F.when(F.col("active_locations") > 0,
+        out = out.filter(F.col("groups") > 0)
+    status = F.when(F.col("groups") > 0,
                     online_status(F.col("active_locations"), expected_locations))
     return out.select("avg_traffic", "stddev_traffic", "active_locations",
                       status.alias("online_status"), "total_data_points", "last_update")
 
 
+def _kpi_columns() -> list[Column]:
+    """The KPIs over the latest rows that have a location."""
+    named = F.col("location").isNotNull()
+    return [F.avg(F.when(named, F.col("avg_traffic_count"))).alias("avg_traffic"),
+            F.stddev_samp(F.when(named, F.col("avg_traffic_count"))).alias("stddev_traffic"),
+            F.count("location").alias("active_locations"),
+            F.coalesce(F.sum(F.when(named, F.col("data_points"))), F.lit(0).cast("bigint")).alias("total_data_points"),
+            F.max(F.when(named, F.col("start_time"))).alias("last_update")]
+
+
 def kpi_cards(kpis: DataFrame) -> DataFrame:
     """The KPI texts as displayed: one-decimal numbers, status and clock time."""
     return kpis.select(
@@ -131,11 +136,7 @@ def _heat_cells(recent_rows: DataFrame) -> DataFrame:
 def heatmap_slots(recent_rows: DataFrame) -> list[str]:
     """The observed ``HH:mm`` slots in label order (at most 1,440)."""
     cells = _heat_cells(recent_rows)
-    rows = cells.select("slot").distinct().orderBy("slot").limit(MAX_SLOTS + 1).collect()
-    slots = [r["slot"] for r in rows]
-    if len(slots) > MAX_SLOTS:
-        raise ValueError("more distinct HH:mm slots than a day holds")
-    return slots
+    return [r["slot"] for r in cells.select("slot").distinct().orderBy("slot").collect()]
 
 
 def heatmap_wide(recent_rows: DataFrame, slots: list[str] | None = None) -> DataFrame:
@@ -197,16 +198,10 @@ def kpi_timeline(current_rows: DataFrame, first_as_of: str, last_as_of: str,
               .withColumn("k", F.explode(offsets))
               .withColumn("as_of", first_hour + F.make_dt_interval(hours=F.col("k")))
               .filter((F.col("as_of") >= F.to_timestamp(F.lit(first_as_of)))
-                      & (F.col("as_of") <= F.to_timestamp(F.lit(last_as_of))))
-              .filter(F.col("location").isNotNull()))
+                      & (F.col("as_of") <= F.to_timestamp(F.lit(last_as_of)))))
     aggs = [_latest(c, [start]) for c in ["start_time", "avg_traffic_count", "data_points"]]
     latest = tagged.groupBy("as_of", "location").agg(*aggs)
-    kpis = latest.groupBy("as_of").agg(
-        F.avg("avg_traffic_count").alias("avg_traffic"),
-        F.stddev_samp("avg_traffic_count").alias("stddev_traffic"),
-        F.count(F.lit(1)).alias("active_locations"),
-        F.coalesce(F.sum("data_points"), F.lit(0).cast("bigint")).alias("total_data_points"),
-        F.max("start_time").alias("last_update"))
+    kpis = latest.groupBy("as_of").agg(*_kpi_columns())
     return kpis.select("as_of", "avg_traffic", "stddev_traffic", "active_locations",
                        online_status(F.col("active_locations"), expected_locations).alias("online_status"),
                        "total_data_points", "last_update")

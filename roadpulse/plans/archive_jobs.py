@@ -51,16 +51,12 @@ def backfill_hourly(spark: SparkSession, tables_dir: str, start: str = BACKFILL_
 
 
 def compact_realtime_log(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """Merge the whole 5-minute log into a compacted table twice; return the table.
-
-    The second merge of the same rows must leave the table unchanged.
-    """
+    """Merge the whole 5-minute log into a compacted table; return the table."""
     ensure_utc(spark)
     log = read_realtime_log(spark, tables_dir)
     table = table or run_folder(spark, "realtime-compacted")
     staging = run_folder(spark, "compact-staging")
     summary_log.merge_current_revisions(spark, log, table, staging, current_revision_realtime)
-    summary_log.merge_current_revisions(spark, log, table, staging, current_revision_realtime)
     return summary_log.read_summary(spark, table, REALTIME_LOG.fieldNames())
 
 

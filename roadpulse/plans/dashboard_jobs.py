@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import health, revisions, views
 from roadpulse.schemas import HOURLY_COLUMNS, REALTIME_COLUMNS
-from roadpulse.session import ensure_utc
+from roadpulse.session import ensure_utc, run_folder
 from roadpulse.sources.tables import read_hourly_log, read_realtime_log
 
 AS_OF = "2026-03-16 00:00:00"
@@ -83,13 +83,13 @@ def latest_per_location_raw(spark: SparkSession, tables_dir: str, as_of=AS_OF) -
 
 
 def network_kpis(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    latest = views.latest_per_location(realtime_slice(_realtime_log(spark, tables_dir), as_of))
+    latest = views.latest_per_location(realtime_slice(_realtime_log(spark, tables_dir), as_of), named_only=False)
     return views.network_kpis(latest)
 
 
 def network_kpis_raw(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     rows = views.recent(_realtime_log(spark, tables_dir), views.SHORT_LOOKBACK, as_of)
-    return views.network_kpis(views.latest_per_location_raw(rows))
+    return views.network_kpis(views.latest_per_location_raw(rows, named_only=False))
 
 
 def kpi_cards(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -218,7 +218,7 @@ def refresh(realtime_log: DataFrame, hourly_log: DataFrame, as_of=AS_OF,
     """
     rt = realtime_slice(realtime_log, as_of)
     hr = hourly_slice(hourly_log, as_of)
-    latest = views.latest_per_location(rt)
+    latest = views.latest_per_location(rt, named_only=False)
     kpis = views.network_kpis(latest, expected_locations, keep_empty=True)
     counts = views.record_counts(rt, hr)
     kpi_cols = views.KPI_COLUMNS
@@ -234,6 +234,20 @@ def refresh(realtime_log: DataFrame, hourly_log: DataFrame, as_of=AS_OF,
     return DashboardRefresh(rt, hr, summary)
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """The one-row summary of a dashboard refresh."""
-    return refresh(_realtime_log(spark, tables_dir), _hourly_log(spark, tables_dir), as_of).summary
+VIEWS = ["summary", "realtime", "hourly", "details", "heatmap", "realtime_trend", "hourly_trend"]
+
+
+def write_refresh(refreshed: DashboardRefresh, out: str) -> None:
+    """Write every view of a refresh to a folder of its own name under ``out``."""
+    for name in VIEWS:
+        getattr(refreshed, name).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:
+    """Refresh and write every view of the dashboard; return the one-row summary.
+
+    Without ``out`` the views go to a folder of this run.
+    """
+    out = out or run_folder(spark, "dashboard")
+    write_refresh(refresh(_realtime_log(spark, tables_dir), _hourly_log(spark, tables_dir), as_of), out)
+    return spark.read.parquet(f"{out.rstrip('/')}/summary")

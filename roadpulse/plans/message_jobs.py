@@ -73,23 +73,17 @@ def approx_active_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.approx_active_locations(decode.usable_readings(_messages(spark, tables_dir), keep=()))
 
 
-def _raw_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _messages(spark, tables_dir).select("msg_id", "broker_ts", "payload")
-
-
-def _usable_arrivals(ranged: DataFrame) -> DataFrame:
-    """Decode range-partitioned messages into the audit's four columns."""
-    usable = decode.usable_readings(ranged, keep=("msg_id", "broker_ts"), keep_partitioning=True)
-    return usable.select("msg_id", "broker_ts", "timestamp", "location")
+def _usable_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit's four narrow columns, decoded once and stored, so no payload is shuffled."""
+    usable = decode.usable_readings(_messages(spark, tables_dir), keep=("msg_id", "broker_ts"))
+    path = f"{run_folder(spark, 'arrivals')}/rows"
+    usable.select("msg_id", "broker_ts", "timestamp", "location").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each usable reading that arrives after its window would close.
-
-    Messages are put in arrival order by their raw broker time and id, and
-    decoded after that shuffle, so the payloads are parsed once.
-    """
-    return health.late_readings(_raw_arrivals(spark, tables_dir), prepare=_usable_arrivals)
+    """Each usable reading that arrives after its window would close."""
+    return health.late_readings(_usable_arrivals(spark, tables_dir))
 
 
 def location_load_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,4 +98,4 @@ def sensor_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location, readings that would miss their window under each watermark."""
-    return health.late_data_audit(_raw_arrivals(spark, tables_dir), prepare=_usable_arrivals)
+    return health.late_data_audit(_usable_arrivals(spark, tables_dir))

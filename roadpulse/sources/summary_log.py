@@ -51,17 +51,21 @@ def read_summary_since(spark: SparkSession, path: str, since, columns: list[str]
     return df.select(*keep)
 
 
-_MISSING = ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")
-
-
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if any(m in str(err) for m in _MISSING):
-            return None
-        raise
+    """The Parquet table at ``path``, or ``None`` when nothing has been written there yet.
+
+    Only a missing folder, or one without data files, counts as nothing; any
+    other failure to read is raised.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    files = fs.listFiles(folder, True)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return spark.read.parquet(path)
+    return None
 
 
 def merge_current_revisions(spark: SparkSession, updates: DataFrame, table: str, staging_root: str,
@@ -81,8 +85,9 @@ def merge_current_revisions(spark: SparkSession, updates: DataFrame, table: str,
     has_table = stored is not None
 
     if has_table:
-        touched = updates.select(DAY).distinct()
-        stored_touched = stored.join(touched, DAY, "left_semi")
+        # One value for each date; as literals they prune the table's partitions.
+        touched = [r[DAY] for r in updates.select(DAY).distinct().collect()]
+        stored_touched = stored.filter(F.col(DAY).isin(touched))
         combined = stored_touched.unionByName(updates.select(*stored.columns))
     else:
         combined = updates

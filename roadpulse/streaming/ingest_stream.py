@@ -1,12 +1,11 @@
 """Incremental ingest: topic messages to a typed readings table and a quarantine.
 
-Each micro-batch is decoded once; rows whose payload is a JSON object go to
-the readings table (no sensor filter), the rest to the quarantine with their
-reason.  The readings are partitioned by event date and then micro-batch id,
-the quarantine by broker date and micro-batch id, and both are written with
-dynamic partition overwrite: readers prune by date, and a replayed
-micro-batch replaces exactly the partitions it wrote before instead of adding
-rows twice.  The checkpoint makes a restart resume where the last run stopped.
+Rows whose payload is a JSON object go to the readings table (no sensor
+filter), the rest to the quarantine with their reason.  Both are partitioned by
+date, the readings by event date and the quarantine by broker date.  Each row
+keeps the key of its message, and a message whose key is stored already is not
+written again, whether a micro-batch is replayed or the whole topic is read
+anew with another checkpoint.
 """
 
 from __future__ import annotations
@@ -16,40 +15,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.codec import READING_FIELDS, decoded_columns, parse_payloads, problem_column
+from roadpulse.sources.summary_log import read_if_exists
 
 INGEST_QUERY = "ingest_readings"
-BATCH = "ingest_batch"
+KEY = "message_key"
 DAY = "day"
 
 
 def split_messages(messages: DataFrame) -> DataFrame:
-    """Messages with their decoded fields and the payload problem (NULL when fine)."""
-    keep = ["msg_id", "topic_partition", "topic_offset", "broker_ts", "payload"]
+    """Messages with their key, decoded fields and the payload problem (NULL when fine).
+
+    The key is the message id or, where a topic gives none, the message's
+    topic, partition and offset.
+    """
+    keep = ["msg_id", "topic", "topic_partition", "topic_offset", "broker_ts", "payload"]
+    key = F.coalesce(F.col("msg_id").cast("string"), F.concat_ws(":", "topic", "topic_partition", "topic_offset"))
     return parse_payloads(messages, keep).select(
-        *keep, problem_column().alias("reason"), F.struct(*decoded_columns()).alias("r"))
+        key.alias(KEY), *keep, problem_column().alias("reason"), F.struct(*decoded_columns()).alias("r"))
 
 
 def readings_part(split: DataFrame) -> DataFrame:
     return split.filter(F.col("reason").isNull()).select(
-        "msg_id", "broker_ts", *[F.col(f"r.{c}").alias(c) for c in READING_FIELDS])
+        KEY, "msg_id", "broker_ts", *[F.col(f"r.{c}").alias(c) for c in READING_FIELDS])
 
 
 def quarantine_part(split: DataFrame) -> DataFrame:
     return split.filter(F.col("reason").isNotNull()).select(
-        "msg_id", "topic_partition", "topic_offset", "broker_ts", "reason", "payload")
+        KEY, "msg_id", "topic_partition", "topic_offset", "broker_ts", "reason", "payload")
+
+
+def append_new(rows: DataFrame, path: str, date_of: str, span: tuple, files_per_date: int = 8) -> None:
+    """Append the rows whose message key the table lacks, a few files for each date.
+
+    ``span`` holds the rows' first and last broker time; only stored rows from
+    the same stretch are compared.
+    """
+    stored = read_if_exists(rows.sparkSession, path)
+    if stored is not None:
+        near = stored.filter(F.col("broker_ts").between(*map(F.lit, span)) | F.col("broker_ts").isNull())
+        rows = rows.join(near.select(KEY), KEY, "left_anti")
+    rows = rows.withColumn(DAY, F.to_date(date_of))
+    (rows.repartition(DAY, F.pmod(F.xxhash64(KEY), F.lit(files_per_date)))
+     .write.mode("append").partitionBy(DAY).parquet(path))
 
 
 def ingest_writer(readings_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        split = split_messages(batch).persist()
-        try:
-            targets = ((readings_part, readings_path, "timestamp"), (quarantine_part, quarantine_path, "broker_ts"))
-            for part, path, ts in targets:
-                (part(split).withColumn(DAY, F.to_date(ts)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy(DAY, BATCH).parquet(path))
-        finally:
-            split.unpersist()
+        split, span = split_messages(batch), tuple(batch.agg(F.min("broker_ts"), F.max("broker_ts")).first())
+        append_new(readings_part(split), readings_path, "timestamp", span)
+        append_new(quarantine_part(split), quarantine_path, "broker_ts", span)
     return write
 
 

@@ -39,6 +39,17 @@ def test_stream_backfill_compact_and_dashboard(spark, tmp_path):
     assert spark.read.parquet(f"{out}/heatmap").count() == 6
 
 
+def test_backfill_of_five_minutes_with_an_offset(spark, tmp_path):
+    log = str(tmp_path / "log")
+    rows = spark.createDataFrame([(f"2024-01-01 {t}:00", "A", "traffic", 4) for t in ("07:56", "08:01", "10:01")],
+                                 "reading_ts string, location string, sensor_type string, value int")
+    rows.withColumn("reading_ts", rows.reading_ts.cast("timestamp")).write.parquet(str(tmp_path / "readings"))
+    cli.cmd_backfill(spark, cli.parser().parse_args(
+        ["backfill", "--readings", str(tmp_path / "readings"), "--start", "2024-01-01 10:00:00+02:00",
+         "--end", "2024-01-01 10:05:00+02:00", "--realtime-log", log]))
+    assert [r["start_time"].hour for r in cli._read_log(spark, log).collect()] == [8]
+
+
 def test_backfill_rejects_an_unaligned_range(spark, tmp_path):
     with pytest.raises(ValueError):
         cli.cmd_backfill(spark, cli.parser().parse_args(

@@ -60,6 +60,15 @@ def test_kpis_of_one_location_and_of_nothing(spark):
     assert views.network_kpis(views.latest_per_location(current.limit(0))).count() == 0
 
 
+def test_a_slice_without_locations_still_has_kpis(spark):
+    log = realtime_log(spark, [("2024-01-02 00:00:00", None, 5.0, 5, 5, 1, 0)])
+    want = (None, None, 0, "Some Offline", 0, None)
+    latest = views.latest_per_location(log, named_only=False)
+    assert tuple(views.network_kpis(latest).first()) == want
+    timeline = views.kpi_timeline(log, "2024-01-02 01:00:00", "2024-01-02 01:00:00").collect()
+    assert [tuple(r)[1:] for r in timeline] == [want]
+
+
 def test_heatmap(spark):
     raw, current = _slices(spark)
     assert views.heatmap_slots(current) == ["00:05", "22:10", "23:55"]
