@@ -88,16 +88,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, n
                        F.col(text_col).alias("body"), *([F.struct(*docs.columns).alias("whole")] if row_col else []))
     both = rows.alias("d").join(places_to_compare.alias("p"), F.col("d.id").eqNullSafe(F.col("p.id"))
                                 & (F.col("d.text_hash") == F.col("p.text_hash")), "left")
+    # As a lambda's argument, the words of a document are made once, not for every comparison.
     compared = both.select("d.id", F.coalesce(F.regexp_count("body", F.lit(WORD)), F.lit(0)).alias("n_words"), "places",
-                           F.when(F.col("places").isNotNull(), lowered_words("body")).alias("words"),
+                           lowered_words("body").alias("words"),
                            *(["whole"] if row_col else [])).selectExpr(
         "id", "n_words", *(["whole"] if row_col else []), f"""
-        flatten(transform(coalesce(places, array()), p -> transform(
+        flatten(transform(if(places is null, cast(array() as array<array<string>>), array(words)),
+                          own -> flatten(transform(places, p -> transform(
             sequence(0, greatest(size(p.wanted) - {window}, 0)),
             first -> struct(p.name as item, p.shift + first as start,
                             p.shift + least(first + {window}, size(p.wanted)) as end,
                             size(filter(sequence(first, least(first + {window}, size(p.wanted)) - 1),
-                                        i -> get(words, p.shift + i) = p.wanted[i])) as same)))) as windows""")
+                                        i -> get(own, p.shift + i) = p.wanted[i])) as same)))))) as windows""")
     spans = "transform(filter(windows, w -> {}), w -> struct(w.item, w.start, w.end))"
     return compared.selectExpr(
         f"id as `{id_col}`", "cast(n_words as long) as n_words",
