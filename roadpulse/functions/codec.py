@@ -1,24 +1,25 @@
 """JSON codec for sensor messages, as Spark column expressions.
 
-Decoding follows the summary job's rules: the payload is read as a UTF-8 JSON
-object against the fixed four-field schema, permissively.  A field whose JSON
-token does not fit its type becomes NULL while the other fields survive
-(``57.0``, ``"57"`` and values beyond 32 bits are NULL values); a JSON number
-in a string field becomes its text; an ISO timestamp may use ``T`` or a space,
-carry a fraction of up to six digits and an offset, or be a JSON number of
-epoch seconds; other texts (a bare date, an hour alone, words) are NULL.  A
-payload that is not a JSON object decodes to four NULLs.
-
-Everything stays inside the JVM: ``from_json`` does the parsing, and the
-second parse that tells invalid JSON from a non-object runs only for payloads
-whose four fields all came back NULL.
+Decoding follows the summary job's rules: the payload is one UTF-8 JSON object
+against the fixed four-field schema.  A field whose JSON token does not fit its
+type becomes NULL while the other fields survive (``57.0``, ``"57"`` and values
+beyond 32 bits are NULL values); a JSON number in a text field becomes its
+text; a timestamp is an ISO text with ``T`` or a space, a fraction of up to six
+digits and an offset (``+02:00``, ``+0200``, ``+02`` or ``Z``), or a JSON number
+of epoch seconds.  Other texts (a bare date, an hour alone, words) are NULL.  A
+payload that is not exactly one JSON object decodes to four NULLs.
+
+Spark's JSON reader stops after the first complete value, so text after an
+object would go unseen.  The payload is therefore read as the first element of
+an array that ends with a marker of our own: only a payload that is one whole
+value leaves exactly that value and the marker.
 
 Catalyst rewrites every ``from_json(...).field`` reference into its own pruned
-parse, so a plan that refers to the parsed struct field by field parses the
-payload once per reference.  :func:`parse_payloads` therefore produces the
-struct inside a generator, whose output later projections and filters read
-as a plain column: one parse per message, and the sensor filter stays above
-it instead of adding a second parse below.
+parse, so a plan that refers to the parsed value field by field parses the
+payload once per reference.  :func:`parse_payloads` therefore produces it
+inside a generator, whose output later projections and filters read as a plain
+column: one parse per message, and the sensor filter stays above it instead of
+adding a second parse below.
 """
 
 from __future__ import annotations
@@ -30,95 +31,84 @@ from roadpulse.schemas import READING
 
 # Event time is written with all six fraction digits and no offset (UTC).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-# Event time as read: date, 'T' or a space, time, an optional fraction of up
-# to six digits and an optional offset ("+02:00" or "Z").  Anything else,
-# such as a bare date or seven fraction digits, reads as NULL; a JSON number
-# is read as epoch seconds.
-TIMESTAMP_READ_FORMAT = "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSSSSS][XXX]"
+# Texts that are read as event times.
+TIMESTAMP_TEXT = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+                  r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z")
 
 READING_FIELDS = [f.name for f in READING.fields]
 
+_ELEMENTS = "array<struct<timestamp: variant, location: string, sensor_type: string, value: int, end: boolean>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def _text(payload: Column) -> Column:
-    return payload.cast("string")
 
+def _elements(payload: Column, schema: str = _ELEMENTS) -> Column:
+    """The payload and the end marker as array elements; NULL if that is no valid JSON."""
+    text = payload.cast("string")
+    listed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"end":true}]')))
+    return F.from_json(listed, schema, _STRICT)
 
-def _parsed(payload: Column) -> Column:
-    return F.from_json(_text(payload), READING, {"timestampFormat": TIMESTAMP_READ_FORMAT})
 
+def _is_object(elements: Column) -> Column:
+    """Whether the payload of :func:`_elements` is one JSON object and nothing else."""
+    return F.coalesce((F.size(elements) == 2) & F.get(elements, 0).isNotNull() & F.get(elements, 1)["end"],
+                      F.lit(False))
 
-def is_json_object(payload: Column, parsed: Column | None = None) -> Column:
-    """True when the payload bytes are valid UTF-8 holding a JSON object.
 
-    ``parsed`` is the ``from_json`` struct of the same payload, if the caller
-    already has it: a struct with any non-NULL field proves an object, so the
-    extra parse only runs for the all-NULL minority.
-    """
-    text = _text(payload)
-    parsed = _parsed(payload) if parsed is None else parsed
-    any_field = F.lit(False)
-    for name in READING_FIELDS:
-        any_field = any_field | parsed[name].isNotNull()
-    valid_text = payload.isNotNull() & (F.length(payload) > 0) & F.is_valid_utf8(text)
-    return (F.when(~valid_text, F.lit(False))
-             .when(any_field, F.lit(True))
-             .otherwise(F.json_object_keys(text).isNotNull()))
-
-
-def payload_problem(payload: Column) -> Column:
-    """Why a payload is not a JSON object: null, empty, invalid_json or not_object.
-
-    NULL for payloads that are JSON objects.  Bad UTF-8 and text cut off mid
-    value count as invalid JSON; arrays, numbers, strings and literals are
-    valid JSON that is not an object.
-    """
-    text = _text(payload)
-    return (F.when(payload.isNull(), F.lit("null"))
-             .when(F.length(payload) == 0, F.lit("empty"))
-             .when(~F.is_valid_utf8(text), F.lit("invalid_json"))
-             .when(F.json_object_keys(text).isNotNull(), F.lit(None).cast("string"))
-             .when(F.get_json_object(text, "$").isNotNull(), F.lit("not_object"))
-             .otherwise(F.lit("invalid_json")))
+def _event_time(value: Column) -> Column:
+    text = F.try_variant_get(value, "$", "string")
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "STRING", F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp")))
+             .when((kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL"),
+                   F.try_variant_get(value, "$", "decimal(18,6)").cast("timestamp")))
+
+
+def _text_field(item: Column, name: str, payload: Column) -> Column:
+    """A text field; a number with a fraction or exponent is taken from the payload as it was written."""
+    written = F.regexp_extract(payload.cast("string"), rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(item[name].rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z") & (written != ""), written).otherwise(item[name])
+
+
+def _fields(elements: Column, payload: Column) -> list[Column]:
+    ok, item = _is_object(elements), F.get(elements, 0)
+    fields = {"timestamp": _event_time(item["timestamp"]), "location": _text_field(item, "location", payload),
+              "sensor_type": _text_field(item, "sensor_type", payload), "value": item["value"]}
+    return [F.when(ok, fields[name]).alias(name) for name in READING_FIELDS]
 
 
 PARSED = "_reading"
 
 
 def parse_payloads(messages: DataFrame, keep: list[str], payload: str = "payload") -> DataFrame:
-    """``keep``, the payload and its parsed struct (column ``_reading``), parsed once."""
+    """``keep``, the payload and its parsed form (column ``_reading``), parsed once."""
     cols = list(dict.fromkeys([*keep, payload]))
-    parsed = F.struct(_parsed(F.col(payload)).alias(PARSED))
+    parsed = F.struct(_elements(F.col(payload)).alias(PARSED))
     return messages.select(*cols, F.inline(F.array(parsed)))
 
 
 def decoded_columns(payload: str = "payload") -> list[Column]:
     """The four reading fields of a :func:`parse_payloads` result, NULL for non-objects."""
-    parsed = F.col(PARSED)
-    ok = is_json_object(F.col(payload), parsed)
-    return [F.when(ok, parsed[name]).alias(name) for name in READING_FIELDS]
+    return _fields(F.col(PARSED), F.col(payload))
 
 
 def problem_column(payload: str = "payload") -> Column:
-    """:func:`payload_problem` of a :func:`parse_payloads` result, using its parse."""
-    p = F.col(payload)
-    return F.when(is_json_object(p, F.col(PARSED)), F.lit(None).cast("string")).otherwise(payload_problem(p))
-
+    """Why a payload of :func:`parse_payloads` is not a JSON object: null, empty, invalid_json or not_object.
 
-def decode_payload(payload: Column) -> Column:
-    """The payload as a ``struct<timestamp, location, sensor_type, value>``.
-
-    Payloads that are not JSON objects give a struct of four NULLs.  For
-    DataFrames of messages prefer :func:`parse_payloads` with
-    :func:`decoded_columns`, which parse each payload only once.
+    NULL for payloads that are JSON objects.  Bad UTF-8, text cut off and text
+    after a complete value are invalid JSON; arrays, numbers, strings and
+    literals are valid JSON that is not an object.  The second parse that tells
+    these apart runs only for payloads that are no objects.
     """
-    parsed = _parsed(payload)
-    ok = is_json_object(payload, parsed)
-    return F.struct(*[F.when(ok, parsed[name]).alias(name) for name in READING_FIELDS])
+    p = F.col(payload)
+    return (F.when(_is_object(F.col(PARSED)), F.lit(None).cast("string"))
+             .when(p.isNull(), F.lit("null"))
+             .when(F.length(p) == 0, F.lit("empty"))
+             .when(F.size(_elements(p, "array<string>")) == 2, F.lit("not_object"))
+             .otherwise(F.lit("invalid_json")))
 
 
 def encode_payload(timestamp: Column, location: Column, sensor_type: Column,
                    value: Column) -> Column:
-    """One reading as UTF-8 JSON bytes, the inverse of :func:`decode_payload`.
+    """One reading as UTF-8 JSON bytes, the inverse of :func:`decoded_columns`.
 
     The timestamp keeps all six fraction digits (the default JSON writer cuts
     them to milliseconds); NULL fields are left out, which decodes to NULL.

@@ -25,10 +25,11 @@ WITH msg AS (
     CASE WHEN is_obj THEN
       CASE json_type(txt, '$.timestamp')
         WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(txt, '$.timestamp'),
-                 '\d{4}-\d{2}-\d{2} ?T?\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+                 '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)?')
              THEN try_cast(json_extract_string(txt, '$.timestamp') AS TIMESTAMPTZ) END
         WHEN 'UBIGINT' THEN to_timestamp(CAST(json_extract(txt, '$.timestamp') AS BIGINT))
         WHEN 'BIGINT' THEN to_timestamp(CAST(json_extract(txt, '$.timestamp') AS BIGINT))
+        WHEN 'DOUBLE' THEN to_timestamp(CAST(json_extract(txt, '$.timestamp') AS DOUBLE))
       END
     END AS "timestamp",
     CASE WHEN is_obj THEN

@@ -49,6 +49,20 @@ CASES = [
      (None, "A", "traffic", 5)),
     (b'{"timestamp": "2024-01-01T10", "location": "A", "sensor_type": "traffic", "value": 5}',
      (None, "A", "traffic", 5)),
+    (b'{"timestamp": "2024-01-0110:00:00", "location": "A", "sensor_type": "traffic", "value": 5}',
+     (None, "A", "traffic", 5)),
+    (b'{"timestamp": "2024-01-01 T10:00:00", "location": "A", "sensor_type": "traffic", "value": 5}',
+     (None, "A", "traffic", 5)),
+    (b'{"timestamp": "2024-01-01T10:00:00+0200", "location": "A", "sensor_type": "traffic", "value": 5}',
+     (naive("2024-01-01 08:00:00"), "A", "traffic", 5)),
+    (b'{"timestamp": "2024-01-01T10:00:00+02", "location": "A", "sensor_type": "traffic", "value": 5}',
+     (naive("2024-01-01 08:00:00"), "A", "traffic", 5)),
+    (b'{"timestamp": 1704103200.5, "location": 7.10, "sensor_type": "traffic", "value": 5}',
+     (naive("2024-01-01 10:00:00.500000"), "7.10", "traffic", 5)),
+    (b'{"timestamp": "1704103200", "location": "7.10", "sensor_type": 1e3, "value": 5}',
+     (None, "7.10", "1e3", 5)),
+    (b'{"timestamp": true, "location": "a", "value": 5}', (None, "a", None, 5)),
+    (b' {"value": 5}\n', (None, None, None, 5)),
     (b'{}', (None, None, None, None)),
 ]
 
@@ -63,6 +77,15 @@ BROKEN = [
     (None, "null"),
     (b"\x00\x01garbage\xff", "invalid_json"),
     (b'{"location": "caf\xe9", "value": 3}', "invalid_json"),
+    (b'{"value": 3} more', "invalid_json"),
+    (b'{"value": 3}{"value": 4}', "invalid_json"),
+    (b'{"value": 3},{"value": 4}', "invalid_json"),
+    (b'{"value": 3}] x', "invalid_json"),
+    (b"{'value': 3}", "invalid_json"),
+    (b'{"value": NaN}', "invalid_json"),
+    (b"12 34", "invalid_json"),
+    (b"   ", "invalid_json"),
+    (b"null", "not_object"),
 ]
 
 
