@@ -16,14 +16,25 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import read_table, stored
 
 
-#: Runs of letters, digits and non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Runs of ASCII letters and digits and of any other characters beyond ASCII.
+WORD = r"[\p{Alnum}\x{80}-\x{10FFFF}]+"
+
+
+def text_words(text: str) -> Column:
+    """The words of a text as they stand; NULL has none."""
+    return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
+
+
+def lowered(word: str | Column) -> Column:
+    """A word with A-Z in lower case; the slow ``translate`` sees only words with capitals."""
+    word = F.col(word) if isinstance(word, str) else word
+    return F.when(F.lower(word) == word, word).otherwise(
+        F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def lowered_words(text: str) -> Column:
     """The words of a text, with A-Z in lower case; NULL has none."""
-    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    return F.transform(text_words(text), lowered)
 
 
 def rare_anchors(items: DataFrame, frequencies: DataFrame, window: int) -> DataFrame:
@@ -63,7 +74,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, n
                    .filter(F.size("words") > 0).distinct()
                    .withColumn("item", F.xxhash64("name", "words")), "benchmark-items")
     terms = stored(items.select(F.explode("words").alias("term")).distinct(), "benchmark-terms")
-    frequencies = stored(docs.select(F.explode(lowered_words(text_col)).alias("term")).join(terms, "term")
+    frequencies = stored(docs.select(F.explode(text_words(text_col)).alias("term"))
+                         .withColumn("term", lowered("term")).join(terms, "term")
                          .groupBy("term").agg(F.count("*").alias("n")), "term-frequencies")
     anchors = stored(rare_anchors(items, frequencies, window), "anchors")
     places = stored(items.join(anchors.select("item", F.explode("anchors").alias("pair")), "item")
@@ -73,7 +85,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, n
     # The index: where the rare words stand, by document row.
     postings = stored(
         docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
-                    F.posexplode(lowered_words(text_col)).alias("position", "term"))
+                    F.posexplode(text_words(text_col)).alias("position", "term")).withColumn("term", lowered("term"))
         .join(places.select("term").distinct(), "term"), "postings")
     aligned = (postings.join(places, "term")
                .groupBy("id", "text_hash", "item", (F.col("position") - F.col("at")).alias("shift"))
