@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -33,8 +34,15 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/@:\"'<>]+:[^\s/@\"'<>]+@[A-Za-z0-9.-]+[A-Za-z0-9]")
-_ACCOUNT = re.compile(r"(?:\s?(?:number|no\.?|nr\.?))?\s?[:=#]?\s?([A-Z]{0,2}[0-9](?:[\x20-]?[A-Z0-9])*[0-9])(?![A-Za-z0-9])",
-                      re.IGNORECASE)
+#: Announced numbers: words parted by single spaces, each with a digit, the later ones without small letters.  The
+#: bank code that comes second in many IBANs may lack digits.
+_ACCOUNT = re.compile(
+    r"(?:\s?(?i:number|no\.?|nr\.?))?\s?[:=#]?\s?"
+    r"((?:[A-Za-z]{2}[0-9]{2}[\x20-][A-Za-z]{4}(?=(?:[\x20-][0-9][A-Za-z0-9]{3}){2})|[A-Za-z]{0,2}[0-9][A-Za-z0-9]*)"
+    r"(?:-[A-Za-z0-9]+|\x20[A-Z]*[0-9][A-Z0-9]*(?![A-Za-z0-9]))*)")
+_LAST_DIGIT = re.compile(r"[0-9]((?![A-Za-z0-9]))?")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[A-Za-z0-9]{11,30}|(?:[\x20-][A-Za-z0-9]{4}){2,7}(?:[\x20-][A-Za-z0-9]{1,3})?)"
+                   r"(?![A-Za-z0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -57,6 +65,28 @@ def _valid(kind: str, value: str) -> bool:
     return True
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """Where an IBAN that starts here ends: after the last group with which its check digits fit."""
+    if not (m := _IBAN.match(text, start)):
+        return None
+    value = m[0]
+    while len(plain := re.sub("[\x20-]", "", value)) >= 15:
+        if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return start + len(value)
+        value = re.sub("[\x20-]?[A-Za-z0-9]+$", "", value)
+    return None
+
+
+def _account_end(text: str, start: int, end: int) -> int | None:
+    """Where an account number in this run of words ends: at a word's last digit, the last with 6 to 30 digits so far."""
+    found = _iban_end(text, start)
+    if found is None:
+        for n, digit in enumerate(islice(_LAST_DIGIT.finditer(text, start, end), 30), 1):
+            if n >= 6 and digit[1] is not None:
+                found = digit.end()
+    return found
+
+
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -74,10 +104,10 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int]]:
     spans: list[tuple[str, int, int]] = []
     done = dict.fromkeys(KINDS, 0)
 
-    def take(kind: str, match: re.Match | None, start: int | None = None, group: int = 0) -> None:
+    def take(kind: str, match: re.Match | None, start: int | None = None) -> None:
         if match:
             done[kind] = match.end()
-            begin = match.start(group) if start is None else start
+            begin = match.start() if start is None else start
             if _valid(kind, text[begin:match.end()]):
                 spans.append((kind, begin, match.end()))
 
@@ -108,8 +138,9 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int]]:
         elif kind == "login":
             if last + 1 >= done[kind]:
                 take(kind, _LOGIN.match(text, last + 1))
-        elif last + 1 >= done[kind] and (m := _ACCOUNT.match(text, last + 1)) and 6 <= len(_digits(m[1])) <= 30:
-            take(kind, m, group=1)
+        elif last + 1 >= done[kind] and (m := _ACCOUNT.match(text, last + 1)) and (end := _account_end(text, *m.span(1))):
+            done[kind] = end
+            spans.append((kind, m.start(1), end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

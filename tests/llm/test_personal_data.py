@@ -1,5 +1,6 @@
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -43,6 +44,25 @@ def test_added_spans_and_redaction():
     assert find_personal_data("accountant 123456789, account 12, https://host.example/a:b") == []
 
 
+@pytest.mark.parametrize("text, number", [
+    # Made-up account numbers and the usual examples of IBANs.
+    ("account 12345678 was closed in 2019", "12345678"),
+    ("Account no. 1234 5678 90 and invoice 4411 of 2020", "1234 5678 90"),
+    ("ACCOUNT 12345678 WAS CLOSED IN 2019", "12345678"),
+    ("acct 12345678 14th week of 2019", "12345678"),
+    ("account 12345678 paid " + "on 2019 and " * 20, "12345678"),
+    ("account 12345678 " + "1500 " * 20, "12345678 1500 1500 1500 1500 1500"),
+    ("user id ab12cd34-abcd-5678 since 2019", "ab12cd34-abcd-5678"),
+    ("iban gb29 nwbk 6016 1331 9268 19 was used in 2019", "gb29 nwbk 6016 1331 9268 19"),
+    ("IBAN GB00 NWBK 6016 1331 9268 19 was used in 2019", "GB00 NWBK 6016 1331 9268 19"),
+    ("IBAN MT84 MALT 0110 0001 2345 MTLC AST0 01S from 2019", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+    ("IBAN AT61 1904 3002 3457 3201 was used in 2019", "AT61 1904 3002 3457 3201"),
+    ("account 123 was closed in 2019", None),
+])
+def test_account_number_ends_before_plain_words(text, number):
+    assert [text[s:e] for k, s, e in find_personal_data(text) if k == "account"] == [number] * (number is not None)
+
+
 def test_columns(spark, odd_docs):
     assert odd_docs.select(personal_data_spans("text")).count() == len(ODD_TEXTS)
     docs = spark.createDataFrame([(1, "mail a@b.example now"), (2, None), (3, "")], "doc_id int, text string")
