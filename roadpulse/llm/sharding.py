@@ -3,80 +3,86 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import read_table, stored
 
 
-def smallest_capacity(ends: np.ndarray, shards: int, low: int, high: int) -> tuple[int, list[int]]:
-    """The smallest shard capacity in [low, high] that fits, and where it cuts.
+#: The most totals that the driver reads at a time.
+MOST_TOTALS = 65536
 
-    ``ends`` holds the running total after each group, as far as a cut can
-    fall there.  A capacity fits if filling shard after shard, each up to the
-    last group that still goes in, needs no more than ``shards`` of them.
-    """
-    def cuts(capacity: int) -> list[int]:
-        at, found = 0, []
-        for _ in range(shards):
-            at = int(ends[np.searchsorted(ends, at + capacity, "right") - 1])
-            found.append(at)
-        return found
 
+def furthest_cuts(ends: np.ndarray, single: np.ndarray, shards: int, capacity: int, inside: bool) -> list[int]:
+    """Where shards end if one after the other is filled up to ``capacity``.
+
+    ``ends`` holds 0 and the running total after each part; ``single`` tells
+    which parts are one group.  A cut falls at the end of a part or, with
+    ``inside``, also at any byte of a part with several groups.
+    """
+    at, found = 0, []
+    for _ in range(shards):
+        reach = at + capacity
+        part = int(np.searchsorted(ends, reach, "right")) - 1
+        at = reach if inside and part < len(single) and not single[part] else int(ends[part])
+        found.append(at)
+    return found
+
+
+def smallest_capacity(ends: np.ndarray, single: np.ndarray, shards: int, low: int, inside: bool) -> int:
+    """The smallest capacity from ``low`` on with which the shards hold everything."""
+    high = max(low, int(ends[-1]))
     while low < high:
         middle = (low + high) // 2
-        if cuts(middle)[-1] >= ends[-1]:
+        if furthest_cuts(ends, single, shards, middle, inside)[-1] >= ends[-1]:
             high = middle
         else:
             low = middle + 1
-    return low, cuts(low)
+    return low
 
 
-def shard_boundaries(groups: DataFrame, shards: int) -> list[str]:
-    """The last key of every shard but the final one, for ordered atomic groups.
+def shard_boundaries(groups: DataFrame, shards: int, digits: int) -> list[str]:
+    """Keys between the shards, for ordered atomic groups.
 
-    ``groups``: ``key`` (unique hexadecimal digests), ``block`` (a prefix of
-    the key) and ``bytes``.  The driver gets one total for each block, which
-    narrows the capacity to about a block, and then only the groups of those
-    blocks in which a cut can still fall.
+    ``groups``: ``key`` (unique hexadecimal digests) and ``bytes``.  The driver
+    reads one total for each part, that is, for the groups whose keys share
+    their first ``digits``.  Cuts at the ends of parts bound the smallest
+    capacity from above, cuts anywhere in them from below.  Until both agree,
+    the first parts in which a cut can fall are split by more digits.
     """
-    blocks = (groups.groupBy("block").agg(F.sum("bytes").alias("bytes"), F.max("bytes").alias("largest"))
-              .orderBy("block").toPandas())
-    if blocks.empty:
+    def totals(part: Column) -> pd.DataFrame:
+        return (groups.withColumn("part", part).filter("part is not null").groupBy("part")
+                .agg(F.sum("bytes").alias("bytes"), F.max("bytes").alias("largest"), F.count("*").alias("groups"))
+                .toPandas())
+
+    parts = totals(F.substring("key", 1, digits)).sort_values("part", ignore_index=True)
+    if parts.empty:
         return []
-    block_ends = blocks["bytes"].to_numpy(np.int64).cumsum()
-    block_starts = block_ends - blocks["bytes"].to_numpy(np.int64)
-    total, largest = int(block_ends[-1]), int(blocks["largest"].max())
-    low = max(largest, -(-total // shards))
-
-    def least(capacity: int) -> list[int]:
-        """A lower bound for each cut: no group of the block it falls in goes along."""
-        at, found = 0, []
-        for _ in range(shards):
-            reach = at + capacity
-            start = total if reach >= total else int(block_starts[np.searchsorted(block_ends, reach, "right")])
-            at = max(at, start)
-            found.append(at)
-        return found
-
-    a, high = low, low + largest
-    b = high
-    while a < b:
-        middle = (a + b) // 2
-        a, b = (a, middle) if least(middle)[-1] >= total else (middle + 1, b)
-    high = min(high, b)
-    open_blocks = np.zeros(len(blocks), bool)
-    for i, first in enumerate(least(low)):
-        open_blocks |= (block_ends >= first) & (block_starts <= (i + 1) * high)
-    names = blocks["block"][open_blocks].tolist()
-    inside = (groups.filter(F.col("block").isin(names)).select("key", "bytes", "block")
-              .orderBy("key").toPandas())
-    starts = dict(zip(blocks["block"], block_starts))
-    ends = (inside.groupby("block")["bytes"].cumsum() + inside["block"].map(starts)).to_numpy(np.int64)
-    known = np.unique(np.concatenate([[0], ends, block_ends]))
-    _, cuts = smallest_capacity(known, shards, low, high)
-    keys = dict(zip(ends.tolist(), inside["key"]))
-    return [keys[c] for c in cuts[:-1] if c in keys and c < total]
+    low = max(int(parts["largest"].max()), -(-int(parts["bytes"].sum()) // shards))
+    while True:
+        ends = np.concatenate([[0], parts["bytes"].to_numpy(np.int64).cumsum()])
+        single = parts["groups"].to_numpy() == 1
+        low = smallest_capacity(ends, single, shards, low, inside=True)
+        high = smallest_capacity(ends, single, shards, low, inside=False)
+        if low == high:
+            break
+        split = np.zeros(len(parts), bool)
+        for first, last in zip(furthest_cuts(ends, single, shards, low, inside=False),
+                               furthest_cuts(ends, single, shards, high, inside=True)):
+            split |= ~single & (ends[1:] > first) & (ends[:-1] < last)
+        split &= split.cumsum() <= MOST_TOTALS // 256
+        # Two more digits make up to 256 parts of one; few groups are read one by one.
+        more = 32 if parts["groups"][split].sum() <= MOST_TOTALS else 2
+        names = parts["part"][split]
+        finer = totals(F.coalesce(*[
+            F.when(F.substring("key", 1, n).isin(same.tolist()), F.substring("key", 1, n + more))
+            for n, same in names.groupby(names.str.len())]))
+        parts = pd.concat([parts[~split], finer]).sort_values("part", ignore_index=True)
+
+    # "g" comes after every digit, so a part's name with it follows all keys of the part.
+    after = ["", *(parts["part"] + "g")]
+    return [after[np.searchsorted(ends, cut)] for cut in furthest_cuts(ends, single, shards, low, inside=False)[:-1]]
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text",
@@ -89,18 +95,17 @@ def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     run of them.  A NULL text counts as empty.  NULL and repeated ids keep
     their rows.  An empty table gives no rows.
 
-    ``block_digits`` sets how many digits of the digest name a block (16 to
-    that power); the driver reads a few hundred blocks, so raise it with the
-    number of distinct texts.  ``cells`` is the number of parts in which each
-    shard's slots are counted.
+    ``block_digits`` sets by how many digits of the digest groups are totalled
+    at first (16 to that power totals); where a cut can fall, they are split
+    further.  ``cells`` is the number of parts in which each shard's slots are
+    counted.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = stored(docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
                               F.crc32(text).alias("text_crc32"), F.md5(text).alias("key")), "sizes")
-    groups = rows.groupBy("key").agg(F.sum("size").alias("bytes")).withColumn(
-        "block", F.substring("key", 1, block_digits))
-    last_keys = shard_boundaries(groups, shards)
-    shard = sum((F.when(F.col("key") > k, 1).otherwise(0) for k in last_keys), F.lit(0))
+    groups = stored(rows.groupBy("key").agg(F.sum("size").alias("bytes")), "text-groups")
+    between = shard_boundaries(groups, shards, block_digits)
+    shard = sum((F.when(F.col("key") > k, 1).otherwise(0) for k in between), F.lit(0))
 
     # Repeated rows are counted first, so that no cell holds more than distinct rows.
     dealt = (rows.groupBy("id", "size", "text_crc32", "key").agg(F.count("*").alias("copies"))

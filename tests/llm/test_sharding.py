@@ -1,7 +1,9 @@
 import random
 from collections import defaultdict
+from hashlib import md5
 from zlib import crc32
 
+from roadpulse.llm import sharding
 from roadpulse.llm.sharding import balanced_shards
 from tests.llm.conftest import ODD_TEXTS
 
@@ -48,11 +50,34 @@ def test_largest_shard_is_as_small_as_possible(spark):
         assert max(loads.values()) == least_capacity([groups[k] for k in sorted(groups)], 7)
 
 
+def test_parts_are_split_step_by_step(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MOST_TOTALS", 512)
+    texts = [(i, f"{i} " + "ab" * (i % 97) * (40 if i % 211 == 5 else 1)) for i in range(1500)]
+    loads = check(spark, texts, 5, block_digits=1)
+    sizes = [len(t) + 1 for _, t in sorted(texts, key=lambda row: md5(row[1].encode()).hexdigest())]
+    assert max(loads.values()) == least_capacity(sizes, 5)
+
+
 def test_one_text_holds_most_rows(spark):
     loads = check(spark, [(i, "same" if i % 3 else f"other {i}") for i in range(300)], 4)
     assert max(loads.values()) >= 200 * 5
 
 
+def test_driver_reads_few_totals_beside_a_frequent_text(spark, monkeypatch):
+    # The digest of "same 0" starts with 0, so nearly all other texts come after it.
+    docs = spark.range(300_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'same 0', concat('other ', id)) as text")
+    read, to_pandas = [], type(docs).toPandas
+
+    def counted(df):
+        read.append(len(found := to_pandas(df)))
+        return found
+
+    monkeypatch.setattr(type(docs), "toPandas", counted)
+    loads = balanced_shards(docs).groupBy("shard").agg({"size": "sum"}).collect()
+    assert max(r[1] for r in loads) == 100_000 * len("same 0 ")
+    assert max(read) <= 65536
+
+
 def test_odd_rows_and_extra_columns(spark, odd_docs):
     check(spark, ODD_TEXTS, 16)
     assert balanced_shards(odd_docs).columns == ["doc_id", "size", "text_crc32", "shard", "slot"]
