@@ -42,6 +42,32 @@ def smallest_capacity(ends: np.ndarray, single: np.ndarray, shards: int, low: in
     return low
 
 
+def even_cuts(ends: np.ndarray, shards: int, capacity: int, known: list[int], steps: int = 1024) -> list[int]:
+    """Where to cut so that shards of at most ``capacity`` are as equal as possible, by the sum of their squares.
+
+    ``known`` are cuts that keep to the capacity.  Besides them, cuts fall
+    around large parts and at about ``steps`` even distances in the rest.
+    """
+    total, sizes = int(ends[-1]), np.diff(ends)
+    large = sizes * steps > total
+    rest = np.concatenate([[0], np.where(large, 0, sizes).cumsum()])
+    even = np.searchsorted(rest, np.linspace(0, rest[-1], steps + 1).astype(np.int64))
+    at = np.unique(np.concatenate([[0, total], known, ends[even], ends[:-1][large], ends[1:][large]]))
+
+    length = at[:, None] - at[None, :]
+    cost = np.where((length >= 0) & (length <= capacity), (length / total) ** 2, np.inf)
+    best, before = cost[:, 0], []
+    for _ in range(shards - 1):
+        sums = cost + best
+        before.append(sums.argmin(axis=1))
+        best = sums.min(axis=1)
+    last, found = len(at) - 1, [total]
+    for previous in reversed(before):
+        last = previous[last]
+        found.append(int(at[last]))
+    return found[::-1]
+
+
 def shard_boundaries(groups: DataFrame, shards: int, digits: int) -> list[str]:
     """Keys between the shards, for ordered atomic groups.
 
@@ -82,12 +108,13 @@ def shard_boundaries(groups: DataFrame, shards: int, digits: int) -> list[str]:
 
     # "g" comes after every digit, so a part's name with it follows all keys of the part.
     after = ["", *(parts["part"] + "g")]
-    return [after[np.searchsorted(ends, cut)] for cut in furthest_cuts(ends, single, shards, low, inside=False)[:-1]]
+    cuts = even_cuts(ends, shards, low, furthest_cuts(ends, single, shards, low, inside=False))
+    return [after[np.searchsorted(ends, cut)] for cut in cuts[:-1]]
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text",
                     block_digits: int = 3, cells: int = 256) -> DataFrame:
-    """Deal documents to shards so that the largest shard is as small as it can be.
+    """Deal documents to shards so that the largest shard is as small as it can be, and the others are nearly equal.
 
     Returns id, ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and
     ``slot`` (gapless from 0 in each shard).  Equal texts form one group that

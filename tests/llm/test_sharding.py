@@ -78,6 +78,14 @@ def test_driver_reads_few_totals_beside_a_frequent_text(spark, monkeypatch):
     assert max(read) <= 65536
 
 
+def test_other_texts_spread_evenly_beside_a_frequent_one(spark):
+    loads = check(spark, [(i, f"other {i:05}" if i % 3 else "same " * 4) for i in range(6000)], 8)
+    *others, largest = sorted(loads.values())
+    assert largest == 2000 * 21 and len(others) == 7
+    # The frequent text parts the others in two; each side has whole shards.
+    assert others[-1] < 1.3 * others[0]
+
+
 def test_odd_rows_and_extra_columns(spark, odd_docs):
     check(spark, ODD_TEXTS, 16)
     assert balanced_shards(odd_docs).columns == ["doc_id", "size", "text_crc32", "shard", "slot"]
