@@ -37,32 +37,77 @@ def lowered_words(text: str) -> Column:
     return F.transform(text_words(text), lowered)
 
 
-def rare_anchors(items: DataFrame, frequencies: DataFrame, window: int) -> DataFrame:
-    """Where each item's windows have their two rarest words.
+def rare_anchors(items: DataFrame, frequencies: DataFrame, window: int, changes: int = 0) -> DataFrame:
+    """Where each item's windows have their rarest words: two, and one more for each word that may be changed.
 
     ``items``: ``item`` and ``words``.  Returns ``item`` and ``anchors``, the
-    distinct pairs of positions.  A window with a word that the corpus lacks
-    cannot occur and has no pair.
+    distinct lists of positions.  A window with more than ``changes`` words
+    that the corpus lacks cannot occur and has no list.
     """
     terms = (items.select("item", F.posexplode("words").alias("at", "term")).join(frequencies, "term", "left")
              .groupBy("item").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"))))
                                   .alias("terms")))
     pairs = terms.selectExpr("item", f"""
         transform(sequence(0, greatest(size(terms) - {window}, 0)),
-                  first -> slice(array_sort(transform(slice(terms, first + 1, {window}), t -> struct(t.n, t.at))), 1, 2))
+                  first -> slice(array_sort(transform(slice(terms, first + 1, {window}), t -> struct(t.n, t.at))),
+                                 1, {changes + 2}))
         as pairs""")
-    return pairs.selectExpr("item", """
-        array_distinct(transform(filter(pairs, p -> p[0].n > 0), p -> transform(p, t -> t.at))) as anchors""")
+    return pairs.selectExpr("item", f"""
+        array_distinct(transform(filter(pairs, p -> get(p, {changes}).n > 0),
+                                 p -> transform(p, t -> t.at))) as anchors""")
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: int = 8, id_col: str = "doc_id",
-                      text_col: str = "text", item_col: str = "item_id", row_col: str | None = None) -> DataFrame:
+def closest_span(wanted: list[str], own: list[str]) -> tuple[int, int, int]:
+    """The part of ``own`` with the fewest words replaced, inserted or left out: their number, start and end.
+
+    Of equally close parts, the one whose length is nearest to that of ``wanted`` counts.
+    """
+    column = [(0, at) for at in range(len(own) + 1)]
+    for n, word in enumerate(wanted, 1):
+        before, column = column, [(n, 0)]
+        for at, other in enumerate(own, 1):
+            replaced, start = before[at - 1]
+            column.append(min((replaced + (word != other), start), (before[at][0] + 1, before[at][1]),
+                              (column[-1][0] + 1, column[-1][1]), key=lambda c: (c[0], abs(at - c[1] - n))))
+    changed, _, start, end = min((c, abs(at - start - len(wanted)), start, at) for at, (c, start) in enumerate(column))
+    return changed, start, end
+
+
+def near_spans(own: list[str], places: list, window: int, near: int) -> list[tuple[str, int, int]]:
+    """Where windows occur in a document with some words changed, but at least ``near`` kept.
+
+    ``places``: item name, its words, and the first of the neighbouring shifts
+    at which rare words were found.  Of overlapping spans of one window only
+    the closest counts, and none beside an unchanged one.
+    """
+    changes, found = window - near, set()
+    for name, wanted, shift in places:
+        for first in range(max(len(wanted) - window, 0) + 1):
+            part = wanted[first:first + window]
+            begin = max(shift + first - changes, 0)
+            around = own[begin:max(shift + first + len(part) + 3 * changes + 2, 0)]
+            if len(part) >= near and sum(map(set(around).__contains__, part)) >= near:
+                changed, start, end = closest_span(part, around)
+                if changed <= len(part) - near:
+                    found.add((changed, begin + start, begin + end, name, tuple(part)))
+    kept: dict[tuple, list] = {}
+    for changed, start, end, *which in sorted(found, key=lambda f: (f[0], abs(f[2] - f[1] - len(f[4])), f)):
+        spans = kept.setdefault(tuple(which), [])
+        if all(end <= s or start >= e for _, s, e in spans):
+            spans.append((changed, start, end))
+    return sorted({(name, s, e) for (name, _), spans in kept.items() for changed, s, e in spans if changed})
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: int | None = 8,
+                      id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+                      row_col: str | None = None) -> DataFrame:
     """Find every occurrence of every benchmark window in every document.
 
     Returns one row for each document row: its id, ``n_words``, ``matches``
     (item id as text, first word, end exclusive; for each occurring window) and
-    ``near_matches`` (the same for windows with at least ``near`` words and
-    the two rarest ones in place, but not all).  An item with fewer words than
+    ``near_matches`` (the same for windows that occur with up to ``window`` less
+    ``near`` words replaced, inserted or left out; without ``near`` they are not
+    searched and have no column).  An item with fewer words than
     ``window`` is one window; one without words has none.  NULL texts have no
     words, a NULL item id counts as empty text, and texts that share an item id
     are matched one by one.  With ``row_col``, the whole input row comes along in
@@ -78,7 +123,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, n
                          .withColumn("term", lowered("term")).join(terms, "term")
                          .groupBy("term").agg(F.count("*").alias("n")), "term-frequencies")
     anchors = stored(rare_anchors(items, frequencies, window), "anchors")
-    places = stored(items.join(anchors.select("item", F.explode("anchors").alias("pair")), "item")
+    anchored = anchors
+    if near is not None:
+        changes = max(window - near, 0)
+        near_anchors = stored(rare_anchors(items, frequencies, window, changes), "near-anchors")
+        anchored = anchors.union(near_anchors)
+    places = stored(items.join(anchored.select("item", F.explode("anchors").alias("pair")), "item")
                     .select("item", "words", F.explode("pair").alias("at"))
                     .selectExpr("item", "at", "words[at] as term").distinct(), "anchor-places")
 
@@ -100,11 +150,33 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, n
                        F.col(text_col).alias("body"), *([F.struct(*docs.columns).alias("whole")] if row_col else []))
     both = rows.alias("d").join(places_to_compare.alias("p"), F.col("d.id").eqNullSafe(F.col("p.id"))
                                 & (F.col("d.text_hash") == F.col("p.text_hash")), "left")
+    if near is not None:
+        # Neighbouring shifts share a group, as words behind an inserted or left-out one are shifted.
+        width = changes + 1
+        near_places = (
+            postings.join(places, "term").withColumn("own", F.expr(f"floor((position - at) / {width})"))
+            .withColumn("group", F.explode(F.expr("array(own, own - 1)")))
+            .groupBy("id", "text_hash", "item", "group").agg(F.collect_set("at").alias("found"))
+            .join(near_anchors, "item")
+            .filter(f"exists(anchors, places -> size(array_intersect(places, found)) >= {min(2, near)})")
+            .join(items, "item").groupBy("id", "text_hash")
+            .agg(F.collect_set(F.struct("name", "words", F.col("group") * width)).alias("near_places")))
+        both = both.join(near_places.alias("n"), F.col("d.id").eqNullSafe(F.col("n.id"))
+                         & (F.col("d.text_hash") == F.col("n.text_hash")), "left")
+
+        @F.udf("array<struct<item: string, start: int, end: int>>")
+        def changed_spans(own, places):
+            return near_spans(own, places, window, near) if places else []
+
+        both = both.withColumn("near_matches", changed_spans(
+            F.when(F.col("near_places").isNotNull(), lowered_words("body")), "near_places"))
+    extra = [*(["near_matches"] if near is not None else []), *(["whole"] if row_col else [])]
+
     # As a lambda's argument, the words of a document are made once, not for every comparison.
     compared = both.select("d.id", F.coalesce(F.regexp_count("body", F.lit(WORD)), F.lit(0)).alias("n_words"), "places",
                            lowered_words("body").alias("words"),
-                           *(["whole"] if row_col else [])).selectExpr(
-        "id", "n_words", *(["whole"] if row_col else []), f"""
+                           *extra).selectExpr(
+        "id", "n_words", *extra, f"""
         flatten(transform(if(places is null, cast(array() as array<array<string>>), array(words)),
                           own -> flatten(transform(places, p -> transform(
             sequence(0, greatest(size(p.wanted) - {window}, 0)),
@@ -112,17 +184,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, n
                             p.shift + least(first + {window}, size(p.wanted)) as end,
                             size(filter(sequence(first, least(first + {window}, size(p.wanted)) - 1),
                                         i -> get(own, p.shift + i) = p.wanted[i])) as same)))))) as windows""")
-    spans = "transform(filter(windows, w -> {}), w -> struct(w.item, w.start, w.end))"
     return compared.selectExpr(
         f"id as `{id_col}`", "cast(n_words as long) as n_words",
-        f"{spans.format('w.same = w.end - w.start')} as matches",
-        f"{spans.format(f'w.same >= {near} and w.same < w.end - w.start')} as near_matches",
+        "transform(filter(windows, w -> w.same = w.end - w.start), w -> struct(w.item, w.start, w.end)) as matches",
+        *(["near_matches"] if near is not None else []),
         *([f"whole as `{row_col}`"] if row_col else []))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Keep the rows in which no benchmark window occurs, with their columns as they are."""
-    found = benchmark_matches(docs, benchmark, row_col="kept_row", **options)
+    found = benchmark_matches(docs, benchmark, near=None, row_col="kept_row", **options)
     return found.filter(F.size("matches") == 0).select("kept_row.*")
 
 
@@ -135,7 +206,7 @@ COVERED = """aggregate(array_sort(transform(matches, m -> struct(m.start, m.end)
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in which items."""
-    found = benchmark_matches(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    found = benchmark_matches(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), near=None)
     return found.selectExpr("doc_id", "n_words", f"{COVERED} as n_hit",
                             "array_sort(array_distinct(transform(matches, m -> m.item))) as items").selectExpr(
         "doc_id", "n_words", "n_hit", "cast(size(items) as long) as n_items",

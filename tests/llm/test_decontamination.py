@@ -57,6 +57,25 @@ def test_near_match(spark):
     assert [tuple(m) for m in rows[2]["matches"]] == [("1", 0, 10)] and rows[2]["near_matches"] == []
 
 
+def test_near_match_with_any_words_changed(spark):
+    item = "one two three four five six seven eight nine ten"
+    texts = {  # Each word of the item is rare here, or missing from all texts.
+        "zero one two three four 5 six seven eight nine ten": (1, 11),
+        "zero one two three four 5 six 7 eight nine ten": (1, 11),
+        "one two three four five and six seven eight nine ten": (0, 11),
+        "so one two three four six seven eight nine ten": (1, 10),
+        "one two and three four five six seven nine ten": (0, 10),
+        "one 2 three 4 five 6 seven eight nine ten": None,
+        "ten nine eight seven six five four three two one": None,
+    }
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    for rows in [list(texts), *([t] for t in list(texts)[:2])]:
+        found = benchmark_matches(spark.createDataFrame(enumerate(rows), "doc_id int, text string"), items).collect()
+        assert {rows[r["doc_id"]]: [tuple(m) for m in r["near_matches"]] for r in found} == {
+            t: [("1", *texts[t])] if texts[t] else [] for t in rows}
+        assert not any(r["matches"] for r in found)
+
+
 def test_odd_rows(spark, odd_docs):
     items = [(1, "fox jumps over the lazy"), (2, "word word"), (3, "漢字"), (None, "id here")]
     rows = [r for r in found(spark, odd_docs, items, 3)]
