@@ -48,7 +48,15 @@ def test_equals_plain_trie(spark):
     everyone = {c for c, *_ in turns if c is not None} | {300, 301}
     df = spark.createDataFrame([(*t, "x", 1) for t in turns], "conv_id long, turn long, role string, text string, node string, a int")
     ids = spark.createDataFrame([(c,) for c in [*everyone, 300]], "conv_id long")
-    assert found(prefix_trie(df.repartition(7), ids)) == plain_trie(turns, everyone)
+    # Without merging small parts, long conversations span several of them.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        nodes = found(prefix_trie(df.repartition(7), ids))
+    finally:
+        spark.conf.set(merging, before)
+    assert nodes == plain_trie(turns, everyone)
 
 
 def test_empty_table(spark):
