@@ -12,7 +12,8 @@ payload that is not exactly one JSON object decodes to four NULLs.
 Spark's JSON reader stops after the first complete value, so text after an
 object would go unseen.  The payload is therefore read as the first element of
 an array that ends with a marker of our own: only a payload that is one whole
-value leaves exactly that value and the marker.
+value leaves exactly that value and the marker.  The marker holds a hash of the
+payload, so no payload can contain its own.
 
 Catalyst rewrites every ``from_json(...).field`` reference into its own pruned
 parse, so a plan that refers to the parsed value field by field parses the
@@ -37,21 +38,29 @@ TIMESTAMP_TEXT = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\
 
 READING_FIELDS = [f.name for f in READING.fields]
 
-_ELEMENTS = "array<struct<timestamp: variant, location: string, sensor_type: string, value: int, end: boolean>>"
+_ELEMENTS = "array<struct<timestamp: variant, location: string, sensor_type: string, value: int, end: bigint>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Texts that the JSON reader also gives for numbers written otherwise (7.10, 1e3, -0).
+_REWRITTEN = r"\A(0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)\z"
+_NUMBER_FIELD = r'(?<!\\)"(location|sensor_type)"(\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
+def _marker(payload: Column) -> Column:
+    return F.concat(F.lit('{"end":'), F.xxhash64(payload), F.lit("}"))
+
 
 def _elements(payload: Column, schema: str = _ELEMENTS) -> Column:
     """The payload and the end marker as array elements; NULL if that is no valid JSON."""
     text = payload.cast("string")
-    listed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(',{"end":true}]')))
+    listed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(","), _marker(payload), F.lit("]")))
     return F.from_json(listed, schema, _STRICT)
 
 
-def _is_object(elements: Column) -> Column:
+def _is_object(elements: Column, payload: Column) -> Column:
     """Whether the payload of :func:`_elements` is one JSON object and nothing else."""
-    return F.coalesce((F.size(elements) == 2) & F.get(elements, 0).isNotNull() & F.get(elements, 1)["end"],
-                      F.lit(False))
+    return F.coalesce((F.size(elements) == 2) & F.get(elements, 0).isNotNull()
+                      & (F.get(elements, 1)["end"] == F.xxhash64(payload)), F.lit(False))
 
 
 def _event_time(value: Column) -> Column:
@@ -63,13 +72,19 @@ def _event_time(value: Column) -> Column:
 
 
 def _text_field(item: Column, name: str, payload: Column) -> Column:
-    """A text field; a number with a fraction or exponent is taken from the payload as it was written."""
-    written = F.regexp_extract(payload.cast("string"), rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(item[name].rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z") & (written != ""), written).otherwise(item[name])
+    """A text field; a number keeps its text as it was written.
+
+    The few values that may have been rewritten are read again with such
+    numbers in quotes.  Inside a JSON text every quote has a backslash, so only
+    field names are found.
+    """
+    quoted = F.regexp_replace(payload.cast("string"), _NUMBER_FIELD, '"$1"$2"$3"')
+    again = F.from_json(quoted, f"{name} string", _STRICT)[name]
+    return F.when(item[name].rlike(_REWRITTEN), again).otherwise(item[name])
 
 
 def _fields(elements: Column, payload: Column) -> list[Column]:
-    ok, item = _is_object(elements), F.get(elements, 0)
+    ok, item = _is_object(elements, payload), F.get(elements, 0)
     fields = {"timestamp": _event_time(item["timestamp"]), "location": _text_field(item, "location", payload),
               "sensor_type": _text_field(item, "sensor_type", payload), "value": item["value"]}
     return [F.when(ok, fields[name]).alias(name) for name in READING_FIELDS]
@@ -99,10 +114,11 @@ def problem_column(payload: str = "payload") -> Column:
     these apart runs only for payloads that are no objects.
     """
     p = F.col(payload)
-    return (F.when(_is_object(F.col(PARSED)), F.lit(None).cast("string"))
+    values = _elements(p, "array<string>")
+    return (F.when(_is_object(F.col(PARSED), p), F.lit(None).cast("string"))
              .when(p.isNull(), F.lit("null"))
              .when(F.length(p) == 0, F.lit("empty"))
-             .when(F.size(_elements(p, "array<string>")) == 2, F.lit("not_object"))
+             .when((F.size(values) == 2) & (F.get(values, 1) == _marker(p)), F.lit("not_object"))
              .otherwise(F.lit("invalid_json")))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,63 +176,71 @@ def ingest_rate_by_hour(messages: DataFrame) -> DataFrame:
         F.max("topic_offset").alias("last_offset"))
 
 
-def _exclusive_running_max(value: str, out: str):
-    """Per partition, in row order: the greatest ``value`` among earlier rows (NULLs skipped)."""
+def _exclusive_running_max(columns: dict[str, str]):
+    """Per partition, in row order: the greatest value of each column among earlier rows (NULLs skipped)."""
     def run(batches):
-        carry = None
+        carried = dict.fromkeys(columns)
         for pdf in batches:
-            v = pdf[value].astype("Int64")
-            prior = v.cummax().ffill().shift(1)
-            if carry is not None:
-                prior = prior.fillna(carry).clip(lower=carry)
-            top = v.max()
-            if top is not pd.NA:
-                carry = int(top) if carry is None else max(carry, int(top))
-            yield pdf.assign(**{out: prior})
+            found = {}
+            for value, out in columns.items():
+                v, carry = pdf[value].astype("Int64"), carried[value]
+                prior = v.cummax().ffill().shift(1)
+                if carry is not None:
+                    prior = prior.fillna(carry).clip(lower=carry)
+                top = v.max()
+                if top is not pd.NA:
+                    carried[value] = int(top) if carry is None else max(carry, int(top))
+                found[out] = prior
+            yield pdf.assign(**found)
     return run
 
 
-def prior_max_in_arrival_order(rows: DataFrame, value: str, arrival: list[str],
-                               partitions: int | None = None) -> DataFrame:
-    """Add ``prior_max``: the greatest ``value`` among rows arriving strictly earlier.
-
-    A running maximum over one global order would put every row in one task,
-    and slicing arrival time into buckets fails when one bucket holds a large
-    share of the rows (a burst, a replayed backlog).  Rows are instead range
-    partitioned on the arrival key, which is unique (``msg_id`` breaks ties),
-    so partitions balance whatever the time skew; each is sorted and
-    checkpointed to the session's checkpoint folder, which fixes partitions
-    and order for the two passes that follow.  One pass takes each
-    partition's maximum; a window over those (one row per partition) gives
-    the maximum of all earlier partitions.  The other pass computes the
-    exclusive running maximum inside each partition in arrival order; that
-    sequential scan is the one step Spark's operators cannot express without
-    a shuffle, so it runs in ``mapInPandas`` over Arrow batches.
+def prior_maxima_in_arrival_order(rows: DataFrame, values: dict[str, Column], arrival: list[str],
+                                  partitions: int | None = None) -> DataFrame:
+    """Add running maxima: for each name, the greatest value among rows arriving strictly earlier.
+
+    ``values`` names timestamp columns.  A running maximum over one global order
+    would put every row in one task, and slicing arrival time into buckets fails
+    when one bucket holds a large share of the rows (a burst, a replayed
+    backlog).  Rows are instead range partitioned on the arrival key, which is
+    unique (``msg_id`` breaks ties), so partitions balance whatever the time
+    skew; each is sorted and checkpointed to the session's checkpoint folder,
+    which fixes partitions and order for the two passes that follow.  One pass
+    takes each partition's maxima; a window over those (one row per partition)
+    gives the maxima of all earlier partitions.  The other pass computes the
+    exclusive running maxima inside each partition in arrival order; that
+    sequential scan is the one step Spark's operators cannot express without a
+    shuffle, so it runs in ``mapInPandas`` over Arrow batches.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, *[F.col(c) for c in arrival])
-    keyed = ranged.withColumn("_v", F.unix_micros(F.col(value)))
+    keyed = ranged.select("*", *[F.unix_micros(value).alias(f"_v_{name}") for name, value in values.items()])
     ordered = (keyed.sortWithinPartitions(*arrival)
                     .withColumn("_part", F.spark_partition_id())
                     .checkpoint(eager=True))
 
-    schema = T.StructType(ordered.schema.fields + [T.StructField("_in_part", T.LongType())])
-    ranked = ordered.mapInPandas(_exclusive_running_max("_v", "_in_part"), schema)
+    schema = T.StructType(ordered.schema.fields + [T.StructField(f"_in_{name}", T.LongType()) for name in values])
+    ranked = ordered.mapInPandas(_exclusive_running_max({f"_v_{name}": f"_in_{name}" for name in values}), schema)
 
-    per_part = ordered.groupBy("_part").agg(F.max("_v").alias("_part_max"))
+    per_part = ordered.groupBy("_part").agg(*[F.max(f"_v_{name}").alias(f"_max_{name}") for name in values])
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_part.select("_part", F.max("_part_max").over(earlier).alias("_before"))
+    before = per_part.select("_part", *[F.max(f"_max_{name}").over(earlier).alias(f"_before_{name}") for name in values])
     # One row per partition: a proven bound for the broadcast.
     out = ranked.join(F.broadcast(before), "_part", "left")
-    prior = F.timestamp_micros(F.greatest("_before", "_in_part"))
-    return out.withColumn("prior_max", prior).drop("_v", "_part", "_in_part", "_before")
+    return out.select(*rows.columns, *[
+        F.timestamp_micros(F.greatest(f"_before_{name}", f"_in_{name}")).alias(name) for name in values])
+
+
+def prior_max_in_arrival_order(rows: DataFrame, value: str, arrival: list[str],
+                               partitions: int | None = None) -> DataFrame:
+    """Add ``prior_max``: the greatest ``value`` among rows arriving strictly earlier."""
+    return prior_maxima_in_arrival_order(rows, {"prior_max": F.col(value)}, arrival, partitions)
 
 
-def _late_flags(with_max: DataFrame, short_window: str, short_delay: str, long_window: str,
-                long_delay: str):
-    m = F.col("prior_max")
+def _late_flags(short_window: str, short_delay: str, long_window: str, long_delay: str, prior_max: str = "prior_max"):
+    m = F.col(prior_max)
     ts = F.col("timestamp")
     short_end = tumbling_start(ts, short_window) + F.expr(f"INTERVAL {short_window}")
     long_end = tumbling_start(ts, long_window) + F.expr(f"INTERVAL {long_window}")
@@ -249,7 +257,7 @@ def late_readings(usable: DataFrame, short_window: str = "5 minutes", short_dela
     input it met (``prior_max``, the greatest earlier event time) and both flags.
     """
     with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"])
-    late_short, late_long = _late_flags(with_max, short_window, short_delay, long_window, long_delay)
+    late_short, late_long = _late_flags(short_window, short_delay, long_window, long_delay)
     return (with_max.select("msg_id", "broker_ts", "timestamp", "location", "prior_max",
                             late_short.alias("late_5min"), late_long.alias("late_hourly"))
                     .filter(F.col("late_5min") | F.col("late_hourly")))
@@ -293,9 +301,37 @@ def late_data_audit(usable: DataFrame, short_window: str = "5 minutes", short_de
     ideal watermark, independent of micro-batch timing.
     """
     with_max = prior_max_in_arrival_order(usable, "timestamp", ["broker_ts", "msg_id"])
-    late_short, late_long = _late_flags(with_max, short_window, short_delay, long_window, long_delay)
+    late_short, late_long = _late_flags(short_window, short_delay, long_window, long_delay)
     zero = F.lit(0).cast("bigint")
     return with_max.groupBy("location").agg(
         F.count(F.lit(1)).alias("readings"),
         F.coalesce(F.count_if(late_short), zero).alias("late_5min"),
         F.coalesce(F.count_if(late_long), zero).alias("late_hourly"))
+
+
+def fast_clock_losses(usable: DataFrame, short_window: str = "5 minutes", short_delay: str = "10 minutes",
+                      long_window: str = "1 hour", long_delay: str = "1 hour") -> DataFrame:
+    """Locations whose clocks run ahead, and the readings that others lose by it.
+
+    ``usable`` needs ``msg_id``, ``broker_ts``, ``timestamp`` and ``location``.
+    An event time ahead of its arrival moves the watermark too far and closes
+    every location's windows early.  A reading is lost to a fast clock if it
+    comes too late for the watermark as it is, but not for the one that would
+    stand if no event time were later than its arrival.  The loss is charged to
+    the location whose reading set the watermark first.  ``max_lead_seconds`` is
+    how far ahead the readings were that did so.
+
+    Only lost readings are matched with those that set a watermark, and they are
+    first counted for each watermark.
+    """
+    seen = prior_maxima_in_arrival_order(
+        usable, {"prior_max": F.col("timestamp"), "honest_max": F.least("timestamp", "broker_ts")}, ["broker_ts", "msg_id"])
+    windows = (short_window, short_delay, long_window, long_delay)
+    lost = [late & ~honest for late, honest in zip(_late_flags(*windows), _late_flags(*windows, "honest_max"))]
+    charges = (seen.select("prior_max", lost[0].alias("short"), lost[1].alias("long")).filter("short or long")
+               .groupBy("prior_max").agg(F.count_if("short").alias("lost_5min"), F.count_if("long").alias("lost_hourly")))
+    setters = seen.filter(F.col("prior_max").isNull() | (F.col("timestamp") > F.col("prior_max"))).select(
+        F.col("timestamp").alias("prior_max"), "location", lag_seconds().alias("lag"))
+    return charges.join(setters, "prior_max").groupBy("location").agg(
+        F.sum("lost_5min").alias("lost_5min"), F.sum("lost_hourly").alias("lost_hourly"),
+        (-F.min("lag")).alias("max_lead_seconds"))

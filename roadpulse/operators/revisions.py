@@ -11,7 +11,7 @@ struct, so each task reduces its rows before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS = ["start_time", "location"]
@@ -39,3 +39,24 @@ def current_revision_realtime(log: DataFrame) -> DataFrame:
 def current_revision_hourly(log: DataFrame) -> DataFrame:
     """Current hourly rows: greatest batch id, then the greater average."""
     return current_revision(log, HOURLY_RANK).select(*log.columns)
+
+
+def revision_history(log: DataFrame) -> DataFrame:
+    """Every revision of the 5-minute log with the batches it was valid for.
+
+    ``valid_from`` is the batch id of the revision (NULL: from the beginning)
+    and ``valid_until`` the next greater one of its window (NULL: still valid).
+    Rows of one window and batch are reduced to the one that ranks highest, so
+    replayed batches leave no copies.
+    """
+    revisions = current_revision(log, REALTIME_RANK[1:], [*KEYS, "batch_id"])
+    later = F.lead("batch_id").over(Window.partitionBy(*KEYS).orderBy("batch_id"))
+    columns = [c for c in log.columns if c != "batch_id"]
+    return revisions.withColumn("valid_until", later).select(
+        *columns, F.col("batch_id").alias("valid_from"), "valid_until")
+
+
+def valid_as_of(history: DataFrame, batch_id: int) -> DataFrame:
+    """The revisions that readers of the log saw after micro-batch ``batch_id``."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= batch_id)
+    return history.filter(begun & (F.col("valid_until").isNull() | (F.col("valid_until") > batch_id)))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import backfill, decode, summaries
+from roadpulse.operators import backfill, decode, forecast, repair, revisions, summaries
 from roadpulse.operators.revisions import current_revision_realtime
 from roadpulse.schemas import HOURLY_LOG, REALTIME_LOG
 from roadpulse.session import ensure_utc, run_folder
 from roadpulse.sources import summary_log, topic
-from roadpulse.sources.tables import read_readings, read_realtime_log
+from roadpulse.sources.tables import read_messages, read_readings, read_realtime_log
 
 BACKFILL_START = "2026-03-02 00:00:00"
 BACKFILL_END = "2026-03-03 00:00:00"
+FORECAST_AT = "2026-03-15 00:00:00"
 
 
 def readings_realtime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +74,41 @@ def codec_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     messages = topic.encode_readings(read_readings(spark, tables_dir))
     return decode.decode_readings(messages, keep=())
+
+
+def repair_log(spark: SparkSession, messages: DataFrame, log_path: str) -> DataFrame:
+    """Append a new revision for every window that the 5-minute log at ``log_path`` lacks or holds short.
+
+    Returns the appended rows; a second repair from the same messages has none.
+    """
+    ensure_utc(spark)
+    log = summary_log.read_summary(spark, log_path, REALTIME_LOG.fieldNames())
+    stamp = repair.next_batch_id(log)
+    complete = summaries.realtime_summary(decode.traffic_readings(messages, keep=()))
+    summary_log.append_summary(repair.repairs(complete, log, stamp), log_path, rebalance=True)
+    return (summary_log.read_summary(spark, log_path, REALTIME_LOG.fieldNames())
+            .filter(F.col("batch_id") == F.lit(stamp)))
+
+
+def repair_realtime_log(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+    """Repair the 5-minute log from the stored messages; return the appended revisions.
+
+    Without ``log_path`` a copy of the stored log is repaired.
+    """
+    ensure_utc(spark)
+    if log_path is None:
+        log_path = f"{run_folder(spark, 'repaired-log')}/log"
+        summary_log.append_summary(read_realtime_log(spark, tables_dir), log_path, rebalance=True)
+    return repair_log(spark, read_messages(spark, tables_dir), log_path)
+
+
+def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision of the 5-minute log with the micro-batches it was valid for."""
+    ensure_utc(spark)
+    return revisions.revision_history(read_realtime_log(spark, tables_dir))
+
+
+def traffic_forecast(spark: SparkSession, tables_dir: str, at: str = FORECAST_AT) -> DataFrame:
+    """Each location's expected hourly traffic for the 24 hours after ``at``."""
+    ensure_utc(spark)
+    return forecast.traffic_forecast(summaries.archived_traffic(read_readings(spark, tables_dir)), at)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import decode, health, summaries
+from roadpulse.operators import aliases, decode, health, sketches, summaries
 from roadpulse.schemas import QUARANTINE
 from roadpulse.session import ensure_utc, run_folder
 from roadpulse.sources.tables import read_messages
@@ -99,3 +99,20 @@ def sensor_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location, readings that would miss their window under each watermark."""
     return health.late_data_audit(_usable_arrivals(spark, tables_dir))
+
+
+def fast_clock_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations whose fast clocks close everyone's windows early, and the readings lost to each."""
+    return health.fast_clock_losses(_usable_arrivals(spark, tables_dir))
+
+
+def location_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of location names that differ from the usual one in case or outer spaces."""
+    return aliases.location_aliases(decode.usable_readings(_messages(spark, tables_dir), keep=()))
+
+
+def activity_sketch_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store a sketch of every day's messages; return the figures of each 7 days from the sketches alone."""
+    path = path or f"{run_folder(spark, 'day-sketches')}/days"
+    sketches.store_day_sketches(decode.usable_readings(_messages(spark, tables_dir), keep=("broker_ts",)), path)
+    return sketches.range_figures(sketches.read_day_sketches(spark, path))

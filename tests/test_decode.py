@@ -61,6 +61,9 @@ CASES = [
      (naive("2024-01-01 10:00:00.500000"), "7.10", "traffic", 5)),
     (b'{"timestamp": "1704103200", "location": "7.10", "sensor_type": 1e3, "value": 5}',
      (None, "7.10", "1e3", 5)),
+    (b'{"meta": {"location": 1.5}, "location": "7.10", "sensor_type": -0, "value": 5}', (None, "7.10", "-0", 5)),
+    (b'{"meta": {"location": 1.50}, "location": 7.10, "note": "\\"location\\": 9.90", "sensor_type": 1.0E+2}',
+     (None, "7.10", "1.0E+2", None)),
     (b'{"timestamp": true, "location": "a", "value": 5}', (None, "a", None, 5)),
     (b' {"value": 5}\n', (None, None, None, 5)),
     (b'{}', (None, None, None, None)),
@@ -81,6 +84,8 @@ BROKEN = [
     (b'{"value": 3}{"value": 4}', "invalid_json"),
     (b'{"value": 3},{"value": 4}', "invalid_json"),
     (b'{"value": 3}] x', "invalid_json"),
+    (b'{"a": 1},{"end": true}],[', "invalid_json"),
+    (b'1,{"end": 5}],[', "invalid_json"),
     (b"{'value': 3}", "invalid_json"),
     (b'{"value": NaN}', "invalid_json"),
     (b"12 34", "invalid_json"),
