@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.functions.labels import day_part, day_part_baseline, tumbling_start
-from roadpulse.session import checkpoint_root
+from roadpulse.session import checkpoint_root, run_folder
 
 WINDOWS_PER_DAY = 288
 
@@ -328,10 +328,14 @@ def fast_clock_losses(usable: DataFrame, short_window: str = "5 minutes", short_
         usable, {"prior_max": F.col("timestamp"), "honest_max": F.least("timestamp", "broker_ts")}, ["broker_ts", "msg_id"])
     windows = (short_window, short_delay, long_window, long_delay)
     lost = [late & ~honest for late, honest in zip(_late_flags(*windows), _late_flags(*windows, "honest_max"))]
-    charges = (seen.select("prior_max", lost[0].alias("short"), lost[1].alias("long")).filter("short or long")
-               .groupBy("prior_max").agg(F.count_if("short").alias("lost_5min"), F.count_if("long").alias("lost_hourly")))
-    setters = seen.filter(F.col("prior_max").isNull() | (F.col("timestamp") > F.col("prior_max"))).select(
-        F.col("timestamp").alias("prior_max"), "location", lag_seconds().alias("lag"))
+    sets = F.col("prior_max").isNull() | (F.col("timestamp") > F.col("prior_max"))
+    path = f"{run_folder(usable.sparkSession, 'clocks')}/rows"
+    (seen.select("prior_max", "timestamp", "location", lag_seconds().alias("lag"), lost[0].alias("short"), lost[1].alias("long"),
+                 sets.alias("sets")).filter("short or long or sets").write.parquet(path))
+    marked = usable.sparkSession.read.parquet(path)
+    charges = (marked.filter("short or long").groupBy("prior_max")
+               .agg(F.count_if("short").alias("lost_5min"), F.count_if("long").alias("lost_hourly")))
+    setters = marked.filter("sets").select(F.col("timestamp").alias("prior_max"), "location", "lag")
     return charges.join(setters, "prior_max").groupBy("location").agg(
         F.sum("lost_5min").alias("lost_5min"), F.sum("lost_hourly").alias("lost_hourly"),
         (-F.min("lag")).alias("max_lead_seconds"))
