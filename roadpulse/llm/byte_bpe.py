@@ -13,13 +13,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.arrays import gather_runs
 from roadpulse.llm.tables import read_table, stored_by
-from roadpulse.llm.tokenizers import rank_encoding, tokenizer_file, words
+from roadpulse.llm.tokenizers import rank_encoding, slices, tokenizer_file, word_encoder, word_pieces
 
 
 def _runs(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -28,12 +29,12 @@ def _runs(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values, kind))
 
 
-def word_blocks(docs: DataFrame, lists: int, block_chars: int = 16 << 20) -> DataFrame:
+def word_blocks(docs: DataFrame, lists: int, block_bytes: int = 16 << 20) -> DataFrame:
     """Turn texts into blocks of word positions, each with its word lists.
 
     ``docs``: ``id`` and ``text``.  A block holds texts of one task up to
-    ``block_chars`` characters, or one longer text.  Its distinct words are
-    dealt to ``lists`` lists by a hash and numbered list by list.
+    ``block_bytes`` bytes, or one longer text.  Its distinct words are dealt to
+    ``lists`` lists by a hash and numbered list by list.
     """
     id_type = docs.schema["id"].dataType.simpleString()
 
@@ -53,24 +54,25 @@ def word_blocks(docs: DataFrame, lists: int, block_chars: int = 16 << 20) -> Dat
             ends = np.searchsorted(home[order], np.arange(lists), "right")
             own = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
                                            distinct.take(pa.array(order)))
+            rows = pa.concat_arrays(ids)
             return pa.RecordBatch.from_arrays([
-                pa.array([number]), pa.array([ids], pa.list_(id_arrow)), pa.array([counts], pa.list_(pa.int32())),
+                pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                pa.array([np.concatenate(counts)], pa.list_(pa.int32())),
                 pa.array([refs.astype("<u4").tobytes()], pa.binary()),
                 pa.ListArray.from_arrays(pa.array([0, lists], pa.int32()), own)],
                 ["block", "ids", "counts", "refs", "words"])
 
         for batch in batches:
-            id_arrow = batch.schema.field("id").type
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-                text = text or ""
-                if ids and held + len(text) > block_chars:
+            for part in slices(batch, max_bytes=min(block_bytes, 4 << 20)):
+                size = pc.sum(pc.binary_length(part["text"])).as_py() or 0
+                if ids and held + size > block_bytes:
                     yield block()
                     number, ids, counts, held, parts = number + 1, [], [], 0, []
-                own = words(text) if text else []
-                ids.append(doc_id)
-                counts.append(len(own))
-                parts.append(pa.array(own, pa.string()))
-                held += len(text)
+                pieces, ends = word_pieces(part["text"])
+                ids.append(part["id"])
+                counts.append(np.diff(ends, prepend=0).astype(np.int32))
+                parts.append(pieces)
+                held += size
         if ids:
             yield block()
 
@@ -95,36 +97,36 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     # Bucketed by block, so the positions stay where they are when the ids come back.
     blocks = stored_by(word_blocks(source, lists), "block", lists, "word-blocks")
 
-    def encode(table: pa.Table) -> pa.Table:
-        encoding = rank_encoding(ranks)
-        own = table["words"].combine_chunks()
-        coded = own.flatten().dictionary_encode()
-        found = [encoding.encode_ordinary(w) for w in coded.dictionary.to_pylist()]
-        flat = np.fromiter((i for x in found for i in x), np.uint32)
-        ends = np.cumsum([len(x) for x in found], dtype=np.int64)
-        sizes, packed, first = [], [], 0
-        for count in own.value_lengths().to_pylist():
-            picks = coded.indices[first:first + count].to_numpy(zero_copy_only=False)
-            values, new_ends = gather_runs(flat, ends, picks)
-            packed.append(values.astype("<u2" if encoding.n_vocab <= 1 << 16 else "<u4").tobytes())
-            sizes.append(np.diff(new_ends, prepend=0).astype("<u4" if count and max(map(len, found)) > 255 else "u1")
-                         .tobytes())
-            first += count
-        return pa.table({"block": table["block"], "list": table["list"], "counts": own.value_lengths(),
-                         "sizes": pa.array(sizes, pa.binary()), "packed": pa.array(packed, pa.binary())})
-
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(ranks)
+        for batch in batches:
+            own = batch["words"]
+            values, ends = encoder.encode_words(own.flatten())
+            ends, counts = np.concatenate([[0], ends]), own.value_lengths().to_numpy(zero_copy_only=False)
+            lengths, stops = np.diff(ends), np.cumsum(counts)
+            sizes, packed = [], []
+            for first, stop in zip(stops - counts, stops):
+                row = lengths[first:stop]
+                sizes.append(row.astype("u1" if row.max() < 256 else "<u4").tobytes())
+                packed.append(values[ends[first]:ends[stop]].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch["block"], batch["list"], pa.array(counts, pa.int32()), pa.array(sizes, pa.binary()),
+                 pa.array(packed, pa.binary())], ["block", "list", "counts", "sizes", "packed"])
+
+    # A task meets all copies of its words, one block's list after another, and remembers what it has encoded.
     encoded = (blocks.select("block", F.posexplode("words").alias("list", "words")).filter(F.size("words") > 0)
-               .groupBy("list").applyInArrow(encode, "block long, list int, counts int, sizes binary, packed binary")
+               .repartitionById(lists, "list")
+               .mapInArrow(encode, "block long, list int, counts int, sizes binary, packed binary")
                .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("list", "counts", "sizes", "packed")))
                                      .alias("lists")))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wide = rank_encoding(ranks).n_vocab > 1 << 16
+        kind = word_encoder(ranks).kind
         for batch in batches:
             for i in range(len(batch)):
                 lists_of = batch["lists"][i].as_py() or []
                 flat = np.concatenate([np.zeros(0, np.uint32), *(
-                    np.frombuffer(x["packed"], "<u4" if wide else "<u2") for x in lists_of)]).astype(np.int32)
+                    np.frombuffer(x["packed"], kind) for x in lists_of)]).astype(np.int32)
                 ends = np.cumsum(np.concatenate([np.zeros(0, np.int64), *(
                     np.frombuffer(x["sizes"], "u1" if len(x["sizes"]) == x["counts"] else "<u4")
                     for x in lists_of)]).astype(np.int64))

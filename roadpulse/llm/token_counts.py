@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import read_table
-from roadpulse.llm.tokenizers import tokenizer_file, word_encoder
+from roadpulse.llm.tokenizers import slices, tokenizer_file, word_encoder
 from roadpulse.session import run_folder
 
 CACHE_SCHEMA = "content string, n_tokens long, tokenizer string"
@@ -43,9 +44,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_col: str = "doc
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            ids = encoder.encode(batch["text"].to_pylist())
-            counts = pa.array([len(x) // encoder.id_bytes for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["content"], counts], ["content", "n_tokens"])
+            for part in slices(batch):
+                counts = np.diff(encoder.encode(part["text"])[1], prepend=0)
+                yield pa.RecordBatch.from_arrays([part["content"], pa.array(counts, pa.int64())], ["content", "n_tokens"])
 
     misses = (rows.select("content", "text").join(known(), "content", "left_anti")
               .dropDuplicates(["content"]).mapInArrow(encode, "content string, n_tokens long"))

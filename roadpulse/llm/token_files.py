@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import elias_fano
 from roadpulse.llm.tables import read_table, stored
-from roadpulse.llm.tokenizers import tokenizer_file, word_encoder
+from roadpulse.llm.tokenizers import slices, tokenizer_file, word_encoder
 from roadpulse.session import run_folder
 
 _MAGIC = b"TOKIDS01"
@@ -38,15 +38,15 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/*", "/", uri))
 
 
-def pack(doc_ids: list[int | None], ids: list[bytes], id_bytes: int) -> bytes:
-    """The bytes of one file; NULL document ids come first."""
+def pack(doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray) -> bytes:
+    """The bytes of one file: the ids of documents, each with its length; NULL document ids come first."""
     nulls = sum(d is None for d in doc_ids)
     known = np.array(doc_ids[nulls:], np.int64)
     least = int(known[0]) if len(known) else 0
-    ends = elias_fano.encode(np.cumsum([len(x) // id_bytes for x in ids]))
+    ends = elias_fano.encode(np.cumsum(lengths))
     docs = elias_fano.encode(known - least)
-    body = b"".join(ids)
-    return b"".join([_HEADER.pack(_MAGIC, id_bytes, len(body), len(ends), len(docs), least, nulls), body, ends, docs])
+    header = _HEADER.pack(_MAGIC, ids.itemsize, ids.nbytes, len(ends), len(docs), least, nulls)
+    return b"".join([header, ids.tobytes(), ends, docs])
 
 
 class TokenFile:
@@ -93,30 +93,36 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context, encoder = TaskContext.get(), word_encoder(tokenizer)
         store, base = open_store(folder)
-        end = np.array([end_id], f"<u{encoder.id_bytes}").tobytes()
-        number, doc_ids, ids, held = 0, [], [], 0
+        number, doc_ids, lengths, ids, held = 0, [], [], [], 0
 
         def flush() -> pa.RecordBatch:
             path = f"{base}/{context.partitionId():06d}-{number:06d}.ids"
             draft = f"{path}.{context.taskAttemptId()}"
             with store.open_output_stream(draft) as out:
-                out.write(pack(doc_ids, ids, encoder.id_bytes))
+                out.write(pack(doc_ids, np.concatenate(lengths), np.concatenate(ids)))
             store.move(draft, path)
             return pa.RecordBatch.from_pylist([{
                 "path": f"{folder}/{path.rsplit('/', 1)[1]}", "part": (context.partitionId() << 32) + number,
-                "n_docs": len(ids), "n_ids": held // encoder.id_bytes}])
+                "n_docs": len(doc_ids), "n_ids": held}])
 
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
-                for doc_id, found in zip(part["id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
-                    doc_ids.append(doc_id)
-                    ids.append(found + end)
+            for part in slices(batch):
+                found, ends = encoder.encode(part["text"])
+                found = np.insert(found, ends, end_id)
+                ends, own, first = ends + np.arange(1, len(part) + 1), part["id"].to_pylist(), 0
+                while first < len(part):
+                    start = int(ends[first - 1]) if first else 0
+                    full = file_bytes // encoder.id_bytes - held
+                    last = min(len(part), int(np.searchsorted(ends, start + full)) + 1)
+                    doc_ids += own[first:last]
+                    lengths.append(np.diff(ends[first:last], prepend=start))
+                    ids.append(found[start:ends[last - 1]])
                     held += len(ids[-1])
-                    if held >= file_bytes:
+                    if ends[last - 1] - start >= full:
                         yield flush()
-                        number, doc_ids, ids, held = number + 1, [], [], 0
-        if ids:
+                        number, doc_ids, lengths, ids, held = number + 1, [], [], [], 0
+                    first = last
+        if doc_ids:
             yield flush()
 
     return stored(ordered.select("id", "text").mapInArrow(write, MANIFEST), "token-manifest")

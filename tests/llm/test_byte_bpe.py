@@ -30,6 +30,6 @@ def test_other_texts_in_few_lists(spark):
 
 def test_blocks_are_bounded(spark):
     docs = spark.createDataFrame([(i, "some words here " * 20) for i in range(50)], "id int, text string").coalesce(1)
-    blocks = word_blocks(docs, 3, block_chars=1000).collect()
+    blocks = word_blocks(docs, 3, block_bytes=1000).collect()
     assert [len(b["ids"]) for b in blocks] == [3] * 16 + [2]
     assert all(len(b["words"]) == 3 and len(b["refs"]) == 4 * sum(b["counts"]) for b in blocks)

@@ -2,13 +2,14 @@ import os
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from roadpulse.llm.token_counts import CACHE_SCHEMA, count_tokens
 from roadpulse.llm.token_files import TokenFile, read_token_files, write_token_files
-from roadpulse.llm.tokenizers import WordEncoder, tokenizer_file, words
+from roadpulse.llm.tokenizers import WordEncoder, tokenizer_file, word_pieces
 from tests.llm.conftest import ODD_TEXTS
 
 SPACES = st.text(st.sampled_from("ab.'s1 \t\n\r\x0b\x1c\x85\xa0 　᠎​\0é漢"), max_size=40)
@@ -21,9 +22,12 @@ def test_word_lookup_equals_encoding_whole_texts(text):
     global ENCODER, WHOLE
     if "ENCODER" not in globals():
         ENCODER, WHOLE = WordEncoder(path, max_words=50), Tokenizer.from_file(path)
-    assert "".join(words(text)) == text
-    ids = np.frombuffer(ENCODER.encode([text, None, text + "<|endoftext|> x"])[0], "<u2").tolist()
-    assert ids == WHOLE.encode(text, add_special_tokens=False).ids
+    texts = [" é", text, None, text + "<|endoftext|> x", "", text]
+    pieces, ends = word_pieces(pa.array(texts).slice(1))
+    assert "".join(pieces[:int(ends[0])].to_pylist()) == text
+    ids, ends = ENCODER.encode(pa.array(texts).slice(1))
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == [
+        WHOLE.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
 
 
 def whole(tokenizer_dir):
