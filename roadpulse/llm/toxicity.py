@@ -116,21 +116,29 @@ def fit(rows: list[tuple[list[int], int]], n_terms: int, swapped: list[tuple[lis
     return w[:-1], float(w[-1])
 
 
+def _smallest(rows: DataFrame, by: list[str], n: int) -> DataFrame:
+    """The rows up to the ``n``-th smallest value of ``by``.  Nothing but that value is brought together."""
+    value = F.struct(*by)
+    last = rows.select(value.alias("value")).orderBy("value").limit(n).agg(F.max("value")).first()[0]
+    return rows.limit(0) if last is None else rows.filter(value <= F.struct(*map(F.lit, last)))
+
+
 def train_toxicity(labelled: DataFrame, sample_rows: int = 20_000, max_terms: int = 2_000, min_texts: int = 5,
                    fairness: float = 10.0, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic") -> ToxicityModel:
     """Learn which words mark toxic texts from at most ``sample_rows`` labelled ones.
 
-    The sample is the rows with the smallest hash of id and text, so it is the
-    same at every run.  The model keeps the ``max_terms`` words that separate
-    the labels best among those in at least ``min_texts`` texts, and the
-    identity terms that occur.  Rows without a label are left out.  With no
+    The sample is the rows with the smallest hash of their id, then of their
+    text, so it is the same at every run; repeated rows count once.  The model
+    keeps the ``max_terms`` words that separate the labels best among those in
+    at least ``min_texts`` texts, and the identity terms that occur.  Rows without a label are left out.  With no
     rows, or one label only, the model scores every text alike.
     """
     rows = labelled.filter(F.col(label_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"),
-        F.xxhash64(id_col, text_col).alias("order"))
-    sample = rows.orderBy("order", "label").limit(sample_rows)
+        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("order"))
+    # By id alone first, which reads no texts; the rest only matters where many rows share an id.
+    near = stored(_smallest(rows, ["order"], sample_rows).withColumn("tie", F.xxhash64("text", "label")), "labelled-texts")
+    sample = _smallest(near, ["order", "tie"], sample_rows).dropDuplicates(["order", "tie"])
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
