@@ -18,10 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import gather_runs
+from roadpulse.llm.arrays import gather_runs, spans
 from roadpulse.llm.tables import read_table, stored_by
 from roadpulse.llm.tokenizers import rank_encoding, slices, tokenizer_file, word_encoder, word_pieces
 
+#: Words or ids to put together at a time.
+_VALUES = 1 << 18
+
 
 def _runs(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list array over runs of values."""
@@ -130,10 +133,10 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
                 ends = np.cumsum(np.concatenate([np.zeros(0, np.int64), *(
                     np.frombuffer(x["sizes"], "u1" if len(x["sizes"]) == x["counts"] else "<u4")
                     for x in lists_of)]).astype(np.int64))
-                refs = np.frombuffer(batch["refs"][i].as_py(), "<u4")
-                ids, word_ends = batch["ids"][i].values, np.cumsum(batch["counts"][i].values.to_numpy())
-                for first in range(0, len(ids), 500):
-                    last = min(first + 500, len(ids))
+                refs = np.frombuffer(batch["refs"][i].as_buffer(), "<u4")
+                ids, counts = batch["ids"][i].values, batch["counts"][i].values.to_numpy()
+                word_ends = np.cumsum(counts)
+                for first, last in spans(counts, _VALUES):
                     start = int(word_ends[first - 1]) if first else 0
                     values, value_ends = gather_runs(flat, ends, refs[start:int(word_ends[last - 1])])
                     value_ends = np.concatenate([[0], value_ends])
@@ -158,7 +161,8 @@ def decode_ids(encoded: DataFrame, ranks: str, ids_col: str = "ids", bytes_col:
         tokens = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
         flat, ends = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([len(t) for t in tokens])
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+            sizes = batch[ids_col].value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            for part in (batch.slice(first, last - first) for first, last in spans(sizes, _VALUES)):
                 lists = part[ids_col]
                 values, value_ends = gather_runs(flat, ends, lists.flatten().to_numpy(zero_copy_only=False))
                 stops = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))

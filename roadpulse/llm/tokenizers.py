@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from roadpulse.llm.arrays import gather_runs
+from roadpulse.llm.arrays import gather_runs, spans
 
 #: The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,12 +63,8 @@ def word_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``max_bytes`` of text, or one longer text."""
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
-    ends, first = np.cumsum(sizes, dtype=np.int64), 0
-    while first < len(batch):
-        done = int(ends[first - 1]) if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, done + max_bytes, "right")))
+    for first, last in spans(sizes, max_bytes):
         yield batch.slice(first, last - first)
-        first = last
 
 
 class WordEncoder:
