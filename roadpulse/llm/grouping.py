@@ -2,18 +2,45 @@
 
 ``cells`` deals a group to blocks, so that a task gets two blocks of bounded
 size at a time, and no pair is ever a row.  Inside a cell ``forest`` keeps just
-enough links to hold its members together.  ``components`` joins those.
+enough links to hold its members together.  ``components`` joins those, and
+``joined_members`` finds them without comparing all blocks of a group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import stored
 
 
+def _own(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(7)), parts).cast("int")
+
+
+def _blocks(n: Column, total: Column, block: int, block_size: int) -> Column:
+    return F.greatest(F.ceil(n / block), F.ceil(total / block_size), F.lit(1)).cast("int")
+
+
+def _dealt(members: DataFrame, group: str, size: str | None, block: int, block_size: int) -> DataFrame:
+    """Deal the members of each group with two or more to ``parts`` blocks; ``own`` is a member's block."""
+    total = F.sum(size) if size else F.lit(0)
+    sizes = (members.groupBy(group).agg(F.count("*").alias("n"), total.alias("total")).filter("n > 1")
+             .select(group, _blocks(F.col("n"), F.col("total"), block, block_size).alias("parts")))
+    return members.join(sizes, group).withColumn("own", _own(F.col("parts")))
+
+
+def _met(dealt: DataFrame, group: str, payload: list[str], others: Column) -> DataFrame:
+    """Gather each pair of blocks that meet: a member's block meets those below ``others``."""
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+    row = F.struct("node", (F.col("own") > F.col("other")).alias("second"), *payload)
+    return (met.groupBy(group, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+            .agg(F.collect_list(row).alias("members")).filter(F.size("members") > 1).select("members"))
+
+
 def cells(members: DataFrame, group: str, payload: list[str], block: int = 256, size: str | None = None,
           block_size: int = 1 << 21) -> DataFrame:
     """Gather the members of each group with two or more, two blocks at a time.
@@ -25,16 +52,40 @@ def cells(members: DataFrame, group: str, payload: list[str], block: int = 256,
     the second block from the first; a block also meets itself, and then
     ``second`` is false throughout.
     """
+    return _met(_dealt(members, group, size, block, block_size), group, payload, F.col("parts"))
+
+
+def joined_members(members: DataFrame, group: str, payload: list[str], links: Callable[[DataFrame], DataFrame],
+                   block: int = 256, size: str | None = None, block_size: int = 1 << 21) -> DataFrame:
+    """The components that links within groups make, as ``components`` returns them.
+
+    ``members``, ``block`` and ``size`` are those of ``cells``; ``links`` turns
+    cells into edges ``a``-``b`` that hold linked members together.  First every
+    block of a group meets one and the same block.  That joins most members of
+    a group of near copies.  Then the members outside a group's largest
+    component meet all others.  No link between components is lost, as one of
+    its ends lies outside the largest, and a group of near copies costs work in
+    proportion to its size.
+    """
+    dealt = _dealt(members, group, size, block, block_size)
+    found = components(links(_met(dealt, group, payload, F.when(F.col("own") == 0, F.col("parts")).otherwise(1))))
     total = F.sum(size) if size else F.lit(0)
-    sizes = (members.groupBy(group).agg(F.count("*").alias("n"), total.alias("total")).filter("n > 1")
-             .select(group, F.greatest(F.ceil(F.col("n") / block), F.ceil(F.col("total") / block_size), F.lit(1))
-                     .cast("int").alias("parts")))
-    own = F.pmod(F.xxhash64("node", F.lit(7)), F.col("parts")).cast("int")
-    placed = members.join(sizes, group).withColumn("own", own)
-    met = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    row = F.struct("node", (F.col("own") > F.col("other")).alias("second"), *payload)
-    return (met.groupBy(group, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-            .agg(F.collect_list(row).alias("members")).filter(F.size("members") > 1).select("members"))
+    labelled = (dealt.filter("parts > 1").drop("parts", "own").join(found.withColumnRenamed("component", "label"), "node", "left")
+                .withColumn("label", F.coalesce("label", "node")))
+    classes = labelled.groupBy(group, "label").agg(F.count("*").alias("n"), total.alias("total"))
+    apart = (classes.groupBy(group).agg(F.max(F.struct("n", "label", "total")).alias("main"), F.sum("n").alias("n"),
+                                        F.sum("total").alias("total")).filter("n > main.n"))
+    apart = stored(apart.select(
+        group, F.col("main.label").alias("main"),
+        _blocks(F.col("n") - F.col("main.n"), F.col("total") - F.col("main.total"), block, block_size).alias("outer"),
+        _blocks(F.col("main.n"), F.col("main.total"), block, block_size).alias("inner")), "split-groups")
+    if apart.isEmpty():
+        return found
+    outside = F.col("label") != F.col("main")
+    again = labelled.join(apart, group).withColumn("own", F.when(outside, _own(F.col("outer"))).otherwise(
+        F.col("outer") + _own(F.col("inner"))))
+    more = links(_met(again, group, payload, F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)))
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more.select("a", "b")))
 
 
 def forest(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:

@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.llm.embedding_links import embedding_links
-from roadpulse.llm.grouping import components, forest
+from roadpulse.llm.grouping import components, forest, joined_members
 from roadpulse.llm.near_duplicates import near_duplicates, shingle_set, signature, without_near_duplicates
 from tests.llm.conftest import ODD_TEXTS
 
@@ -33,6 +34,29 @@ def test_components_equal_walking(spark):
     assert sorted(map(tuple, kept.tolist())) == [(5, 2), (9, 2)]
 
 
+def test_large_groups_lose_no_link(spark):
+    """Groups of many blocks: one dense, one of chains, one of lone members."""
+    rng = random.Random(5)
+    members = [(n, n % 3, [rng.gauss(0, 1.5), rng.uniform(0, 90), 5.0 * n][n % 3]) for n in range(390)]
+    members += [(n, 3, 0.0) for n in (0, 1, 2)]
+    ways = []
+
+    def links(cells):
+        ways.append(cells)
+        return (cells.select("members", F.explode("members").alias("m")).select("m", F.explode("members").alias("o"))
+                .filter("m.node > o.node and abs(m.x - o.x) <= 1").selectExpr("m.node as a", "o.node as b"))
+
+    table = spark.createDataFrame(members, "node long, team int, x double")
+    got = {r["node"]: r["component"] for r in joined_members(table, "team", ["x"], links, block=10).collect()}
+    at = lambda n: [(team, x) for node, team, x in members if node == n]
+    linked = lambda a, b: any(g == h and abs(x - y) <= 1 for g, x in at(a) for h, y in at(b))
+    assert got == {n: c for n, c in reachable(range(390), linked).items() if n != c}
+    assert len(ways) == 2
+    near = table.filter("team = 0").withColumn("x", F.lit(0.0))
+    assert {r["component"] for r in joined_members(near, "team", ["x"], links, block=10).collect()} == {0}
+    assert len(ways) == 3 and ways[2].count() <= 14
+
+
 def word_sets(text):
     own = (text or "").encode().lower().split()
     return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
