@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.arrays import gather_runs, spans
 from roadpulse.llm.tables import read_table, stored_by
-from roadpulse.llm.tokenizers import rank_encoding, slices, tokenizer_file, word_encoder, word_pieces
+from roadpulse.llm.tokenizers import WordEncoder, rank_encoding, slices, tokenizer_file, word_pieces
 
 #: Words or ids to put together at a time.
 _VALUES = 1 << 18
@@ -84,13 +84,15 @@ def word_blocks(docs: DataFrame, lists: int, block_bytes: int = 16 << 20) -> Dat
 
 
 def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text",
-                 lists: int | None = None) -> DataFrame:
+                 lists: int | None = None, decoded_col: str | None = None) -> DataFrame:
     """Encode every text with a rank file; returns its id and ``ids`` (array of int).
 
     The ids are those that tiktoken gives for the whole text, without special
     tokens.  NULL and empty texts have none.  NULL and repeated document ids
     keep their rows, and an empty table gives none.  ``lists`` is the number of
     tasks that encode words, by default the session's shuffle partitions.
+    ``decoded_col`` adds the bytes that the ids stand for, as ``decode_ids``
+    does, in the same tasks.
     """
     spark = docs.sparkSession
     lists = lists or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -101,7 +103,7 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     blocks = stored_by(word_blocks(source, lists), "block", lists, "word-blocks")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(ranks)
+        encoder = WordEncoder(ranks)
         for batch in batches:
             own = batch["words"]
             values, ends = encoder.encode_words(own.flatten())
@@ -124,7 +126,7 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
                                      .alias("lists")))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = word_encoder(ranks).kind
+        kind = WordEncoder(ranks).kind
         for batch in batches:
             for i in range(len(batch)):
                 lists_of = batch["lists"][i].as_py() or []
@@ -144,8 +146,29 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
                         [ids.slice(first, last - first),
                          _runs(values, value_ends[word_ends[first:last] - start], pa.int32())], ["id", "ids"])
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = assemble(batches)
+        return _decoded(rows, ranks, "ids", decoded_col) if decoded_col else rows
+
     return (blocks.select("block", "ids", "counts", "refs").join(encoded, "block", "left")
-            .mapInArrow(assemble, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col))
+            .mapInArrow(build, f"id {id_type}, ids array<int>" + (f", `{decoded_col}` binary" if decoded_col else ""))
+            .withColumnRenamed("id", id_col))
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: str, ids_col: str, bytes_col: str) -> Iterator[pa.RecordBatch]:
+    encoding = rank_encoding(ranks)
+    tokens = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
+    flat, ends = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([len(t) for t in tokens])
+    for batch in batches:
+        sizes = batch[ids_col].value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        for first, last in spans(sizes, _VALUES):
+            part = batch.slice(first, last - first)
+            values, value_ends = gather_runs(flat, ends, part[ids_col].flatten().to_numpy(zero_copy_only=False))
+            offsets = np.concatenate([[0], value_ends])[np.concatenate([[0], np.cumsum(sizes[first:last])])]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.Array.from_buffers(pa.binary(), len(part), [
+                    None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(values)])],
+                [*part.schema.names, bytes_col])
 
 
 def decode_ids(encoded: DataFrame, ranks: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
@@ -154,31 +177,14 @@ def decode_ids(encoded: DataFrame, ranks: str, ids_col: str = "ids", bytes_col:
     Every id is looked up in the table of token bytes, which has one row for
     each token of the vocabulary.  NULL and empty lists give no bytes.
     """
-    at_end = encoded.withColumn(bytes_col, F.lit(b""))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = rank_encoding(ranks)
-        tokens = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
-        flat, ends = np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([len(t) for t in tokens])
-        for batch in batches:
-            sizes = batch[ids_col].value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            for part in (batch.slice(first, last - first) for first, last in spans(sizes, _VALUES)):
-                lists = part[ids_col]
-                values, value_ends = gather_runs(flat, ends, lists.flatten().to_numpy(zero_copy_only=False))
-                stops = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-                offsets = np.concatenate([[0], np.concatenate([[0], value_ends])[stops]]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.Array.from_buffers(pa.binary(), len(part), [
-                        None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])],
-                    [*part.schema.names, bytes_col])
-
-    return encoded.mapInArrow(decode, at_end.schema)
+    return encoded.mapInArrow(lambda batches: _decoded(batches, ranks, ids_col, bytes_col),
+                              encoded.withColumn(bytes_col, F.lit(b"")).schema)
 
 
 def document_round_trip(spark: SparkSession, tables: str, ranks: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the bytes they decode to."""
     ranks = ranks or tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = decode_ids(encode_texts(read_table(spark, tables, "documents"), ranks), ranks)
+    decoded = encode_texts(read_table(spark, tables, "documents"), ranks, decoded_col="decoded")
     return decoded.selectExpr("doc_id", "cast(size(ids) as long) as n_tokens",
                               "sha2(array_join(cast(ids as array<string>), ' '), 256) as ids_sha256",
                               "sha2(decoded, 256) as decoded_sha256")

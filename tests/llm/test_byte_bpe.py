@@ -10,7 +10,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 def check(docs, texts, **options):
     path = tokenizer_file(RANKS)
     encoding = rank_encoding(path)
-    rows = decode_ids(encode_texts(docs, path, **options), path).collect()
+    rows = decode_ids(encode_texts(docs, path, decoded_col="again", **options), path).collect()
+    assert all(r["decoded"] == r["again"] for r in rows)
     key = lambda r: (r[0] is None, r[0] or 0, r[1])
     assert sorted(((r["doc_id"], r["ids"], bytes(r["decoded"])) for r in rows), key=key) == sorted(
         ((i, encoding.encode_ordinary(t or ""), (t or "").encode()) for i, t in texts), key=key)
