@@ -14,6 +14,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ def _runs(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values, kind))
 
 
+def _packed(words: list[bytes]) -> bytes | None:
+    """A word list in little room; the byte FF never occurs in UTF-8."""
+    return zstandard.compress(b"\xff".join(words)) if words else None
+
+
+def _unpacked(packed: bytes) -> list[str]:
+    return [w.decode() for w in zstandard.decompress(packed).split(b"\xff")]
+
+
 def word_blocks(docs: DataFrame, lists: int, block_bytes: int = 16 << 20) -> DataFrame:
     """Turn texts into blocks of word positions, each with its word lists.
 
@@ -48,21 +58,22 @@ def word_blocks(docs: DataFrame, lists: int, block_bytes: int = 16 << 20) -> Dat
             coded = pa.chunked_array(parts, pa.string()).combine_chunks().dictionary_encode()
             if isinstance(coded, pa.ChunkedArray):
                 coded = coded.combine_chunks()
-            distinct = coded.dictionary
-            home = np.fromiter((crc32(w.encode()) % lists for w in distinct.to_pylist()), np.int64, len(distinct))
-            order = np.argsort(home, kind="stable")
+            distinct = [w.encode() for w in coded.dictionary.to_pylist()]
+            home = np.fromiter((crc32(w) % lists for w in distinct), np.int64, len(distinct))
+            # In alphabetical order, neighbours share beginnings and take little room.
+            order = pc.sort_indices(coded.dictionary).to_numpy().astype(np.int64)
+            order = order[np.argsort(home[order], kind="stable")]
             place = np.empty(len(order), np.uint32)
             place[order] = np.arange(len(order), dtype=np.uint32)
             refs = place[coded.indices.to_numpy(zero_copy_only=False)] if len(order) else np.zeros(0, np.uint32)
             ends = np.searchsorted(home[order], np.arange(lists), "right")
-            own = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                                           distinct.take(pa.array(order)))
+            own = [_packed([distinct[i] for i in part]) for part in np.split(order, ends[:-1])]
             rows = pa.concat_arrays(ids)
             return pa.RecordBatch.from_arrays([
                 pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
                 pa.array([np.concatenate(counts)], pa.list_(pa.int32())),
                 pa.array([refs.astype("<u4").tobytes()], pa.binary()),
-                pa.ListArray.from_arrays(pa.array([0, lists], pa.int32()), own)],
+                pa.array([own], pa.list_(pa.binary()))],
                 ["block", "ids", "counts", "refs", "words"])
 
         for batch in batches:
@@ -80,7 +91,7 @@ def word_blocks(docs: DataFrame, lists: int, block_bytes: int = 16 << 20) -> Dat
             yield block()
 
     return docs.mapInArrow(cut, f"block long, ids array<{id_type}>, counts array<int>, refs binary, "
-                                "words array<array<string>>")
+                                "words array<binary>")
 
 
 def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text",
@@ -105,21 +116,19 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(ranks)
         for batch in batches:
-            own = batch["words"]
-            values, ends = encoder.encode_words(own.flatten())
-            ends, counts = np.concatenate([[0], ends]), own.value_lengths().to_numpy(zero_copy_only=False)
-            lengths, stops = np.diff(ends), np.cumsum(counts)
-            sizes, packed = [], []
-            for first, stop in zip(stops - counts, stops):
-                row = lengths[first:stop]
+            counts, sizes, packed = [], [], []
+            for words in batch["words"]:
+                values, ends = encoder.encode_words(pa.array(_unpacked(words.as_py()), pa.string()))
+                row = np.diff(ends, prepend=0)
+                counts.append(len(row))
                 sizes.append(row.astype("u1" if row.max() < 256 else "<u4").tobytes())
-                packed.append(values[ends[first]:ends[stop]].tobytes())
+                packed.append(values.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch["block"], batch["list"], pa.array(counts, pa.int32()), pa.array(sizes, pa.binary()),
                  pa.array(packed, pa.binary())], ["block", "list", "counts", "sizes", "packed"])
 
     # A task meets all copies of its words, one block's list after another, and remembers what it has encoded.
-    encoded = (blocks.select("block", F.posexplode("words").alias("list", "words")).filter(F.size("words") > 0)
+    encoded = (blocks.select("block", F.posexplode("words").alias("list", "words")).filter("words is not null")
                .repartitionById(lists, "list")
                .mapInArrow(encode, "block long, list int, counts int, sizes binary, packed binary")
                .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("list", "counts", "sizes", "packed")))
