@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import health, revisions, views
+from roadpulse.operators import health, incidents, revisions, views
 from roadpulse.schemas import HOURLY_COLUMNS, REALTIME_COLUMNS
 from roadpulse.session import ensure_utc, run_folder
 from roadpulse.sources.tables import read_hourly_log, read_realtime_log
@@ -251,3 +251,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, out: st
     out = out or run_folder(spark, "dashboard")
     write_refresh(refresh(_realtime_log(spark, tables_dir), _hourly_log(spark, tables_dir), as_of), out)
     return spark.read.parquet(f"{out.rstrip('/')}/summary")
+
+
+def traffic_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time in which a location's traffic is far from its usual level."""
+    return incidents.traffic_incidents(revisions.current_revision_realtime(_realtime_log(spark, tables_dir)))

@@ -269,3 +269,20 @@ SELECT location, silent_from, start_time AS silent_until,
        CAST(floor((epoch(start_time) - epoch(silent_from)) / 300) AS BIGINT) AS missing_windows
 FROM seen WHERE silent_from < start_time
 """
+
+TRAFFIC_INCIDENTS_SQL = CURRENT + """
+, deviations AS (
+  SELECT location, start_time, avg_traffic_count - median(avg_traffic_count) OVER (PARTITION BY location, hour(start_time)) AS deviation
+  FROM rt_cur WHERE location IS NOT NULL AND avg_traffic_count IS NOT NULL
+), apart AS (
+  SELECT *, CASE WHEN deviation > 0 THEN 'high' ELSE 'low' END AS direction FROM deviations WHERE abs(deviation) > 20
+), marked AS (
+  SELECT *, CASE WHEN start_time <= lag(start_time) OVER (PARTITION BY location, direction ORDER BY start_time)
+                                    + INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS first FROM apart
+), numbered AS (
+  SELECT *, sum(first) OVER (PARTITION BY location, direction ORDER BY start_time) AS incident FROM marked
+)
+SELECT location, direction, min(start_time) AS start_time, max(start_time) + INTERVAL 5 MINUTE AS end_time,
+       count(*)::BIGINT AS windows, arg_max(deviation, abs(deviation)) AS peak_deviation
+FROM numbered GROUP BY location, direction, incident
+"""
