@@ -93,10 +93,11 @@ def _fields(elements: Column, payload: Column) -> list[Column]:
 PARSED = "_reading"
 
 
-def parse_payloads(messages: DataFrame, keep: list[str], payload: str = "payload") -> DataFrame:
+def parse_payloads(messages: DataFrame, keep: list[str], payload: str = "payload",
+                   schema: str = _ELEMENTS) -> DataFrame:
     """``keep``, the payload and its parsed form (column ``_reading``), parsed once."""
     cols = list(dict.fromkeys([*keep, payload]))
-    parsed = F.struct(_elements(F.col(payload)).alias(PARSED))
+    parsed = F.struct(_elements(F.col(payload), schema).alias(PARSED))
     return messages.select(*cols, F.inline(F.array(parsed)))
 
 
@@ -122,6 +123,34 @@ def problem_column(payload: str = "payload") -> Column:
              .otherwise(F.lit("invalid_json")))
 
 
+#: Schema for :func:`parse_payloads` that keeps every top-level field, for :func:`field_types`.
+ANY_FIELDS = "array<map<string, variant>>"
+
+
+def field_types(payload: str = "payload") -> Column:
+    """The distinct (field, type) pairs at the top level of a payload parsed with ``ANY_FIELDS``.
+
+    Types are string, integer, decimal, boolean, null, array and object.  NULL
+    for payloads that are not JSON objects.  A variant holds ``5.0`` like ``5``
+    and an integer of 40 digits like ``1e40``, so such numbers are looked up in
+    the text.
+    """
+    p, elements = F.col(payload), F.col(PARSED)
+    end = F.try_variant_get(F.get(elements, 1)["end"], "$", "bigint")
+    whole = (F.size(elements) == 2) & (end == F.xxhash64(p))
+
+    def named(entry: Column, at: Column) -> Column:
+        kind = F.schema_of_variant(entry["value"])
+        text = F.get(F.map_values(F.get(_elements(p, "array<map<string, string>>"), 0)), at)
+        name = (F.when(kind.isNull() | (kind == "VOID"), "null")
+                .when(kind == "STRING", "string").when(kind == "BIGINT", "integer").when(kind == "BOOLEAN", "boolean")
+                .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+                .when(text.rlike(r"\A-?[0-9]+\z"), "integer").otherwise("decimal"))
+        return F.struct(entry["key"].alias("field"), name.alias("type"))
+
+    return F.when(whole, F.array_distinct(F.transform(F.map_entries(F.get(elements, 0)), named)))
+
+
 def encode_payload(timestamp: Column, location: Column, sensor_type: Column,
                    value: Column) -> Column:
     """One reading as UTF-8 JSON bytes, the inverse of :func:`decoded_columns`.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.codec import decoded_columns, parse_payloads, problem_column
+from roadpulse.functions.codec import ANY_FIELDS, decoded_columns, field_types, parse_payloads, problem_column
 
 TRAFFIC = "traffic"
 
@@ -87,3 +87,14 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
                          F.min("broker_ts").alias("first_broker_ts"),
                          F.max("broker_ts").alias("last_broker_ts"))
                     .filter(F.col("copies") >= 2))
+
+
+def payload_fields(messages: DataFrame) -> DataFrame:
+    """Which top-level fields and value types the JSON objects have, in how many messages and since when.
+
+    The fixed schema turns renamed or retyped fields into NULL; here they show.
+    A message that repeats a field counts once for each type.
+    """
+    found = parse_payloads(messages, ["broker_ts"], schema=ANY_FIELDS).select("broker_ts", F.inline(field_types()))
+    return found.groupBy("field", "type").agg(F.count("*").alias("messages"), F.min("broker_ts").alias("first_seen"),
+                                              F.max("broker_ts").alias("last_seen"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import backfill, decode, forecast, repair, revisions, summaries
+from roadpulse.operators import backfill, decode, forecast, repair, revisions, summaries, weather
 from roadpulse.operators.revisions import current_revision_realtime
 from roadpulse.schemas import HOURLY_LOG, REALTIME_LOG
 from roadpulse.session import ensure_utc, run_folder
-from roadpulse.sources import summary_log, topic
+from roadpulse.sources import archive, summary_log, topic
 from roadpulse.sources.tables import read_messages, read_readings, read_realtime_log
 
 BACKFILL_START = "2026-03-02 00:00:00"
@@ -112,3 +112,16 @@ def traffic_forecast(spark: SparkSession, tables_dir: str, at: str = FORECAST_AT
     """Each location's expected hourly traffic for the 24 hours after ``at``."""
     ensure_utc(spark)
     return forecast.traffic_forecast(summaries.archived_traffic(read_readings(spark, tables_dir)), at)
+
+
+def traffic_with_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each location's hourly traffic with the temperature last measured there."""
+    return weather.with_temperature(readings_hourly_summary(spark, tables_dir), read_readings(spark, tables_dir))
+
+
+def topic_archive_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Archive every message by broker day; return the archive's manifest, which shows lost records."""
+    ensure_utc(spark)
+    path = path or f"{run_folder(spark, 'topic-archive')}/messages"
+    archive.archive_days(read_messages(spark, tables_dir), path)
+    return archive.manifest(archive.read_archive(spark, path))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for jobs that combine messages with the stored logs or keep a history."""
 
 from roadpulse.plans.dashboard_sql import CURRENT_REVISION_REALTIME_SQL
-from roadpulse.plans.message_sql import DECODED, REALTIME_SUMMARY_SQL
+from roadpulse.plans.message_sql import DECODED, READINGS_HOURLY_SUMMARY_SQL, REALTIME_SUMMARY_SQL
 
 REPAIR_REALTIME_LOG_SQL = f"""
 WITH complete AS ({REALTIME_SUMMARY_SQL}), cur AS ({CURRENT_REVISION_REALTIME_SQL})
@@ -98,3 +98,46 @@ SELECT location, 'silent' AS event, last_arrival + INTERVAL 2 HOUR AS at, last_a
 UNION ALL
 SELECT location, 'back' AS event, back AS at, last_arrival FROM silences WHERE back IS NOT NULL
 """
+
+TOPIC_ARCHIVE_JOB_SQL = """
+WITH offsets AS (
+  SELECT topic, topic_partition, topic_offset, min(CAST(broker_ts AS DATE)) AS day FROM sensor_messages GROUP BY 1, 2, 3
+), gaps AS (
+  SELECT *, topic_offset - 1 - lag(topic_offset) OVER (PARTITION BY topic, topic_partition ORDER BY topic_offset) AS missing
+  FROM offsets
+), lost AS (
+  SELECT day, topic, topic_partition, sum(missing) AS missing FROM gaps GROUP BY 1, 2, 3
+), days AS (
+  SELECT CAST(broker_ts AS DATE) AS day, topic, topic_partition, count(*) AS messages,
+         coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
+         min(topic_offset) AS first_offset, max(topic_offset) AS last_offset
+  FROM sensor_messages GROUP BY 1, 2, 3
+)
+SELECT days.*, coalesce(missing, 0)::BIGINT AS missing_offsets FROM days LEFT JOIN lost USING (day, topic, topic_partition)
+"""
+
+TRAFFIC_WITH_TEMPERATURE_SQL = f"""
+WITH hours AS ({READINGS_HOURLY_SUMMARY_SQL}), measured AS (
+  SELECT location, reading_ts, max(value) AS value FROM sensor_readings
+  WHERE sensor_type = 'weather' AND reading_ts IS NOT NULL AND location IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2
+), latest AS (
+  SELECT start_time, location, max(reading_ts) AS measured_at
+  FROM hours JOIN measured USING (location) WHERE reading_ts < end_time GROUP BY 1, 2
+)
+SELECT hours.*, value AS temperature, measured_at
+FROM hours LEFT JOIN latest USING (start_time, location)
+LEFT JOIN measured ON measured.location = hours.location AND reading_ts = measured_at
+"""
+
+PAYLOAD_FIELDS_SQL = DECODED + """
+, fields AS (
+  SELECT DISTINCT msg_id, broker_ts, key AS field, CASE
+    WHEN type = 'VARCHAR' THEN 'string'
+    WHEN type IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')
+      THEN CASE WHEN regexp_full_match(CAST(value AS VARCHAR), '-?[0-9]+') THEN 'integer' ELSE 'decimal' END
+    ELSE lower(type) END AS type
+  FROM obj, json_each(txt)
+  WHERE is_obj
+)
+SELECT field, type, count(*) AS messages, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen FROM fields GROUP BY 1, 2
+"""

@@ -179,8 +179,23 @@ class DashboardRefresh:
     run the heat map's slot discovery.
     """
 
-    def __init__(self, realtime_slice: DataFrame, hourly_slice: DataFrame, summary: DataFrame):
-        self._rt, self._hr, self.summary = realtime_slice, hourly_slice, summary
+    def __init__(self, realtime_slice: DataFrame, hourly_slice: DataFrame, expected_locations: int = 3):
+        self._rt, self._hr, self.expected_locations = realtime_slice, hourly_slice, expected_locations
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """One row: the KPI cards over the 2-hour slice and the record counts of both slices.
+
+        The KPIs are NULL, with zero counts, when that slice is empty.  KPI and
+        count rows are tagged, unioned and folded in one aggregation, so the
+        one row needs no join.
+        """
+        latest = views.latest_per_location(self._rt, named_only=False)
+        kpis = views.network_kpis(latest, self.expected_locations, keep_empty=True)
+        counts = views.record_counts(self._rt, self._hr).drop("has_data")
+        folded = kpis.unionByName(counts, allowMissingColumns=True).agg(
+            *[F.max(c).alias(c) for c in [*views.KPI_COLUMNS, "realtime_records", "hourly_records"]])
+        return folded.withColumn("has_data", (F.col("realtime_records") > 0) | (F.col("hourly_records") > 0))
 
     @cached_property
     def realtime(self) -> DataFrame:
@@ -209,38 +224,28 @@ class DashboardRefresh:
 
 def refresh(realtime_log: DataFrame, hourly_log: DataFrame, as_of=AS_OF,
             expected_locations: int = 3) -> DashboardRefresh:
-    """The dashboard's whole data refresh as of ``as_of``.
+    """The dashboard's whole data refresh as of ``as_of``."""
+    return DashboardRefresh(realtime_slice(realtime_log, as_of), hourly_slice(hourly_log, as_of), expected_locations)
 
-    ``summary`` is one row: the KPI cards over the 2-hour slice (NULL, with
-    zero counts, when it is empty) and the record counts of both slices.  KPI
-    and count rows are tagged, unioned and folded in one aggregation, so the
-    one row needs no join.
-    """
-    rt = realtime_slice(realtime_log, as_of)
-    hr = hourly_slice(hourly_log, as_of)
-    latest = views.latest_per_location(rt, named_only=False)
-    kpis = views.network_kpis(latest, expected_locations, keep_empty=True)
-    counts = views.record_counts(rt, hr)
-    kpi_cols = views.KPI_COLUMNS
-    count_cols = ["realtime_records", "hourly_records"]
-    lhs = kpis.select(*kpi_cols, *[F.lit(None).cast("bigint").alias(c) for c in count_cols])
-    rhs = counts.select(*[F.lit(None).cast(t).alias(c) for c, t in
-                          [("avg_traffic", "double"), ("stddev_traffic", "double"),
-                           ("active_locations", "bigint"), ("online_status", "string"),
-                           ("total_data_points", "bigint"), ("last_update", "timestamp")]],
-                        *count_cols)
-    folded = lhs.unionByName(rhs).agg(*[F.max(c).alias(c) for c in kpi_cols + count_cols])
-    summary = folded.withColumn("has_data", (F.col("realtime_records") > 0) | (F.col("hourly_records") > 0))
-    return DashboardRefresh(rt, hr, summary)
-
-
-VIEWS = ["summary", "realtime", "hourly", "details", "heatmap", "realtime_trend", "hourly_trend"]
+
+SLICES = ["realtime", "hourly"]
+VIEWS = ["summary", "details", "heatmap", "realtime_trend", "hourly_trend"]
 
 
 def write_refresh(refreshed: DashboardRefresh, out: str) -> None:
-    """Write every view of a refresh to a folder of its own name under ``out``."""
+    """Write both slices and every view of a refresh to a folder of its own name under ``out``.
+
+    The views are built from the written slices, so each log is reduced once.
+    """
+    def write(source: DashboardRefresh, name: str) -> str:
+        path = f"{out.rstrip('/')}/{name}"
+        getattr(source, name).write.mode("overwrite").parquet(path)
+        return path
+
+    read = refreshed.realtime.sparkSession.read
+    stored = DashboardRefresh(*[read.parquet(write(refreshed, name)) for name in SLICES], refreshed.expected_locations)
     for name in VIEWS:
-        getattr(refreshed, name).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+        write(stored, name)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=AS_OF, out: str | None = None) -> DataFrame:

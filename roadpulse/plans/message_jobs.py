@@ -116,3 +116,10 @@ def activity_sketch_job(spark: SparkSession, tables_dir: str, path: str | None =
     path = path or f"{run_folder(spark, 'day-sketches')}/days"
     sketches.store_day_sketches(decode.usable_readings(_messages(spark, tables_dir), keep=("broker_ts",)), path)
     return sketches.range_figures(sketches.read_day_sketches(spark, path))
+
+
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields and value types producers really send, and since when."""
+    # A nested object that repeats a field is still a JSON object.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return decode.payload_fields(_messages(spark, tables_dir))
