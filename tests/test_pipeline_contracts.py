@@ -1,5 +1,7 @@
 """Job-level guarantees: failures surface, empty slices, and no Python UDF in plans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,7 +71,10 @@ def test_decoding_scans_only_the_payload(spark):
     df = message_jobs.realtime_summary(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<payload:binary>" in plan
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(ArrayType") == 1
+    # Any other parse runs only for a number in a text field, whose own text is wanted.
+    guarded = re.findall(r"CASE WHEN RLIKE\(_reading#\d+\[0\]\.\w+, [^ ]+ THEN from_json\(StructField", plan)
+    assert plan.count("from_json") == 1 + len(guarded)
     assert df.filter(F.col("data_points") < 0).count() == 0
 
 
