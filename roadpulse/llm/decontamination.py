@@ -57,45 +57,71 @@ def rare_anchors(items: DataFrame, frequencies: DataFrame, window: int, changes:
                                  p -> transform(p, t -> t.at))) as anchors""")
 
 
-def closest_span(wanted: list[str], own: list[str]) -> tuple[int, int, int]:
-    """The part of ``own`` with the fewest words replaced, inserted or left out: their number, start and end.
+def once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once, as an argument of a lambda."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    Of equally close parts, the one whose length is nearest to that of ``wanted`` counts.
+
+def closest_span(wanted: Column, own: Column, changes: int) -> Column:
+    """The part of ``own`` with the fewest words replaced, inserted or left out: ``changed``, ``off``, ``start``, ``size``.
+
+    Of equally close parts, the one whose length is nearest to that of
+    ``wanted`` counts.  Each word becomes one character, its place in
+    ``wanted``, so that an edit distance between texts counts words.
     """
-    column = [(0, at) for at in range(len(own) + 1)]
-    for n, word in enumerate(wanted, 1):
-        before, column = column, [(n, 0)]
-        for at, other in enumerate(own, 1):
-            replaced, start = before[at - 1]
-            column.append(min((replaced + (word != other), start), (before[at][0] + 1, before[at][1]),
-                              (column[-1][0] + 1, column[-1][1]), key=lambda c: (c[0], abs(at - c[1] - n))))
-    changed, _, start, end = min((c, abs(at - start - len(wanted)), start, at) for at, (c, start) in enumerate(column))
-    return changed, start, end
-
-
-def near_spans(own: list[str], places: list, window: int, near: int) -> list[tuple[str, int, int]]:
+    def coded(words: Column) -> Column:
+        return F.array_join(F.transform(words, lambda w: F.char(F.array_position(wanted, w) + 32)), "")
+
+    def spans(texts: Column) -> Column:
+        n, all_own = F.size(wanted), F.size(own)
+        sizes = F.sequence(F.greatest(n - changes, F.lit(1)), F.least(n + changes, all_own))
+        return F.array_min(F.flatten(F.transform(sizes, lambda size: F.transform(
+            F.sequence(F.lit(0), all_own - size), lambda start: F.struct(
+                F.levenshtein(texts["wanted"], F.substring(texts["own"], start + 1, size)).alias("changed"),
+                F.abs(size - n).alias("off"), start.alias("start"), size.alias("size"))))))
+
+    return once(F.struct(coded(wanted).alias("wanted"), coded(own).alias("own")), spans)
+
+
+def near_spans(own: Column, places: Column, window: int, near: int) -> Column:
     """Where windows occur in a document with some words changed, but at least ``near`` kept.
 
     ``places``: item name, its words, and the first of the neighbouring shifts
-    at which rare words were found.  Of overlapping spans of one window only
-    the closest counts, and none beside an unchanged one.
+    at which rare words were found.  Where spans of one window overlap, the
+    closer one counts, and none beside an unchanged one.
     """
-    changes, found = window - near, set()
-    for name, wanted, shift in places:
-        for first in range(max(len(wanted) - window, 0) + 1):
-            part = wanted[first:first + window]
-            begin = max(shift + first - changes, 0)
-            around = own[begin:max(shift + first + len(part) + 3 * changes + 2, 0)]
-            if len(part) >= near and sum(map(set(around).__contains__, part)) >= near:
-                changed, start, end = closest_span(part, around)
-                if changed <= len(part) - near:
-                    found.add((changed, begin + start, begin + end, name, tuple(part)))
-    kept: dict[tuple, list] = {}
-    for changed, start, end, *which in sorted(found, key=lambda f: (f[0], abs(f[2] - f[1] - len(f[4])), f)):
-        spans = kept.setdefault(tuple(which), [])
-        if all(end <= s or start >= e for _, s, e in spans):
-            spans.append((changed, start, end))
-    return sorted({(name, s, e) for (name, _), spans in kept.items() for changed, s, e in spans if changed})
+    changes = window - near
+
+    def at_window(place: Column, first: Column) -> Column:
+        begin = F.greatest(place["shift"] + first - changes, F.lit(0)).cast("int")
+        end = (place["shift"] + first + 3 * changes + 2).cast("int")
+
+        def compared(texts: Column) -> Column:
+            wanted, around = texts["wanted"], texts["around"]
+            shared = F.size(F.filter(wanted, lambda w: F.array_contains(around, w)))
+            return F.when(shared >= near, once(closest_span(wanted, around, changes), lambda c: F.struct(
+                place["name"].alias("item"), wanted.alias("wanted"), (begin + c["start"]).alias("start"),
+                (begin + c["start"] + c["size"]).alias("end"), c["changed"].alias("changed"), c["off"].alias("off"))))
+
+        wanted = F.slice(place["words"], first + 1, window)
+        around = F.slice(own, begin + 1, F.greatest(end + F.size(wanted) - begin, F.lit(0)))
+        return once(F.struct(wanted.alias("wanted"), around.alias("around")), compared)
+
+    found = F.flatten(F.transform(places, lambda place: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(place["words"]) - window, F.lit(0))), lambda first: at_window(place, first))))
+    close = F.array_sort(F.array_distinct(F.filter(found, lambda f: f["changed"] <= F.size(f["wanted"]) - near)))
+
+    def keep_closer(kept: Column, span: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        apart = (F.size(kept) == 0) | (last["item"] != span["item"]) | (last["wanted"] != span["wanted"]) | (
+            last["end"] <= span["start"])
+        closer = F.struct(span["changed"], span["off"]) < F.struct(last["changed"], last["off"])
+        return (F.when(apart, F.concat(kept, F.array(span)))
+                .when(closer, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(span))).otherwise(kept))
+
+    kept = once(close, lambda spans: F.aggregate(spans, F.slice(spans, 1, 0), keep_closer))
+    return F.array_sort(F.array_distinct(F.transform(
+        F.filter(kept, lambda k: k["changed"] > 0), lambda k: F.struct(k["item"], k["start"], k["end"]))))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: int | None = 8,
@@ -107,13 +133,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, n
     (item id as text, first word, end exclusive; for each occurring window) and
     ``near_matches`` (the same for windows that occur with up to ``window`` less
     ``near`` words replaced, inserted or left out; without ``near`` they are not
-    searched and have no column).  An item with fewer words than
+    searched and have no column; ``window`` can have 200 words then).  An item with fewer words than
     ``window`` is one window; one without words has none.  NULL texts have no
     words, a NULL item id counts as empty text, and texts that share an item id
     are matched one by one.  With ``row_col``, the whole input row comes along in
     that column.  Repeated rows and ids each
     keep their own row.  Empty tables give no rows or no matches.
     """
+    if near is not None and window > 200:
+        raise ValueError("near matches need a window of at most 200 words")
     items = stored(benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("name"),
                                     lowered_words(text_col).alias("words"))
                    .filter(F.size("words") > 0).distinct()
@@ -160,16 +188,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, n
             .join(near_anchors, "item")
             .filter(f"exists(anchors, places -> size(array_intersect(places, found)) >= {min(2, near)})")
             .join(items, "item").groupBy("id", "text_hash")
-            .agg(F.collect_set(F.struct("name", "words", F.col("group") * width)).alias("near_places")))
+            .agg(F.collect_set(F.struct("name", "words", (F.col("group") * width).alias("shift"))).alias("near_places")))
         both = both.join(near_places.alias("n"), F.col("d.id").eqNullSafe(F.col("n.id"))
                          & (F.col("d.text_hash") == F.col("n.text_hash")), "left")
 
-        @F.udf("array<struct<item: string, start: int, end: int>>")
-        def changed_spans(own, places):
-            return near_spans(own, places, window, near) if places else []
-
-        both = both.withColumn("near_matches", changed_spans(
-            F.when(F.col("near_places").isNotNull(), lowered_words("body")), "near_places"))
+        none = F.array().cast("array<struct<item: string, start: int, end: int>>")
+        both = both.withColumn("near_matches", F.when(F.col("near_places").isNotNull(), once(
+            lowered_words("body"), lambda own: near_spans(own, F.col("near_places"), window, near))).otherwise(none))
     extra = [*(["near_matches"] if near is not None else []), *(["whole"] if row_col else [])]
 
     # As a lambda's argument, the words of a document are made once, not for every comparison.
