@@ -76,6 +76,40 @@ def test_near_match_with_any_words_changed(spark):
         assert not any(r["matches"] for r in found)
 
 
+def word_edits(a, b):
+    """Words to replace, insert or leave out between two lists."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_near_matches_of_changed_copies(spark):
+    rng = random.Random(5)
+    items = [(i, " ".join(f"w{rng.randrange(400)}" for _ in range(14))) for i in range(12)]
+    docs = []
+    for doc_id in range(60):
+        own = items[doc_id % 12][1].split()[2:12]
+        for _ in range(doc_id % 3):
+            at, change = rng.randrange(1, len(own) - 1), rng.choice("ril")
+            own[at:at + (change != "i")] = [] if change == "l" else [f"new{rng.randrange(99)}"]
+        around = [f"w{rng.randrange(400)}" for _ in range(30)]
+        docs.append((doc_id, " ".join(around[:15] + own + around[15:])))
+    matches = benchmark_matches(spark.createDataFrame(docs, "doc_id int, text string"),
+                                spark.createDataFrame(items, "item_id int, text string"))
+    assert "Python" not in matches._jdf.queryExecution().executedPlan().toString()
+    texts, rows = dict(docs), {r["doc_id"]: r for r in matches.collect()}
+    for doc_id, row in rows.items():
+        item = str(doc_id % 12)
+        assert any(m["item"] == item for m in [*row["matches"], *row["near_matches"]]), texts[doc_id]
+        for m in row["near_matches"]:
+            wanted, own = dict(items)[int(m["item"])].split(), texts[doc_id].split()[m["start"]:m["end"]]
+            assert 1 <= min(word_edits(wanted[i:i + 10], own) for i in range(5)) <= 2 or own in [
+                wanted[i:i + 10] for i in range(5)]
+
+
 def test_odd_rows(spark, odd_docs):
     items = [(1, "fox jumps over the lazy"), (2, "word word"), (3, "漢字"), (None, "id here")]
     rows = [r for r in found(spark, odd_docs, items, 3)]
