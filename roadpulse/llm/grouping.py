@@ -3,12 +3,16 @@
 ``cells`` deals a group to blocks, so that a task gets two blocks of bounded
 size at a time, and no pair is ever a row.  Inside a cell ``forest`` keeps just
 enough links to hold its members together.  ``components`` joins those.
+``group_links`` finds such links without comparing all blocks of a group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import stored
@@ -25,30 +29,110 @@ def cells(members: DataFrame, group: str, payload: list[str], block: int = 256,
     the second block from the first; a block also meets itself, and then
     ``second`` is false throughout.
     """
+    met = _met(_dealt(members, group, size, block, block_size), group, payload, F.col("parts"))
+    return met.filter(F.size("members") > 1).select("members")
+
+
+def _parts(n: Column, total: Column, block: int, block_size: int) -> Column:
+    return F.greatest(F.ceil(n / block), F.ceil(total / block_size), F.lit(1)).cast("int")
+
+
+def _own(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(7)), parts).cast("int")
+
+
+def _dealt(members: DataFrame, group: str, size: str | None, block: int, block_size: int) -> DataFrame:
+    """Members of groups with two or more, with the number of blocks (``parts``) and their ``own`` one."""
     total = F.sum(size) if size else F.lit(0)
     sizes = (members.groupBy(group).agg(F.count("*").alias("n"), total.alias("total")).filter("n > 1")
-             .select(group, F.greatest(F.ceil(F.col("n") / block), F.ceil(F.col("total") / block_size), F.lit(1))
-                     .cast("int").alias("parts")))
-    own = F.pmod(F.xxhash64("node", F.lit(7)), F.col("parts")).cast("int")
-    placed = members.join(sizes, group).withColumn("own", own)
-    met = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+             .select(group, _parts(F.col("n"), F.col("total"), block, block_size).alias("parts")))
+    return members.join(sizes, group).withColumn("own", _own(F.col("parts")))
+
+
+def _met(dealt: DataFrame, group: str, payload: list[str], others: Column) -> DataFrame:
+    """Gather each pair of blocks that meet; a member's block meets those numbered below ``others``."""
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
     row = F.struct("node", (F.col("own") > F.col("other")).alias("second"), *payload)
     return (met.groupBy(group, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-            .agg(F.collect_list(row).alias("members")).filter(F.size("members") > 1).select("members"))
+            .agg(F.collect_list(row).alias("members"), F.first("parts").alias("parts")))
 
 
-def forest(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """Edges (node, smaller node) that hold together what a link matrix connects."""
-    order = np.argsort(nodes, kind="stable")
-    linked = linked[np.ix_(order, order)] | np.eye(len(nodes), dtype=bool)
-    label = np.arange(len(nodes))
+def group_links(members: DataFrame, group: str, payload: list[str], links: Callable[[list[dict]], np.ndarray],
+                block: int = 256, size: str | None = None, block_size: int = 1 << 21) -> DataFrame:
+    """Edges ``a``-``b`` that hold together what ``links`` connects inside the groups.
+
+    ``links`` gives the link matrix of a list of members, and judges a pair
+    alike in any list; the other arguments are those of ``cells``, with a
+    ``group`` of type long.  First each block of a group meets the group's
+    first block.  Members that this ties to the largest component of the first
+    block need no comparison with each other.  All others then meet the whole
+    group, so no link between components is lost.  A group of near copies thus
+    costs work in proportion to its size.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, froms, tos = [], [], []
+            for key, high, parts, members in zip(*(batch[c] for c in ("key", "high", "parts", "members"))):
+                rows = sorted(members.as_py(), key=lambda m: m["node"])
+                nodes, second = np.array([m["node"] for m in rows]), np.array([m["second"] for m in rows])
+                linked = links(rows)
+                edges, apart = forest(nodes, linked), nodes[:0]
+                if parts.as_py() > 1:
+                    apart = nodes[(second | (high.as_py() == 0)) & ~_tied(linked, ~second)]
+                keys += [None] * len(edges) + [key.as_py()] * len(apart)
+                froms += edges[:, 0].tolist() + apart.tolist()
+                tos += edges[:, 1].tolist() + [None] * len(apart)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (keys, froms, tos)], ["key", "a", "b"])
+
+    def compared(met: DataFrame) -> DataFrame:
+        return (met.select(F.col(group).alias("key"), "high", "parts", "members")
+                .mapInArrow(compare, "key long, a long, b long"))
+
+    dealt = _dealt(members, group, size, block, block_size)
+    found = stored(compared(_met(dealt, group, payload, F.when(F.col("own") == 0, F.col("parts")).otherwise(1))),
+                   "first-links")
+    edges = found.filter("b is not null").select("a", "b")
+    apart = found.filter("b is null").select(F.col("key").alias(group), F.col("a").alias("node"))
+    if apart.isEmpty():
+        return edges
+    split = (members.join(apart.select(group).distinct(), group)
+             .join(apart.withColumn("apart", F.lit(True)), [group, "node"], "left")
+             .withColumn("apart", F.coalesce("apart", F.lit(False))))
+    own_size, outer = F.col(size) if size else F.lit(0), F.col("apart")
+    sizes = split.groupBy(group).agg(
+        _parts(F.count_if(outer), F.sum(F.when(outer, own_size).otherwise(0)), block, block_size).alias("outer"),
+        _parts(F.count_if(~outer), F.sum(F.when(outer, 0).otherwise(own_size)), block, block_size).alias("inner"))
+    again = (split.join(sizes, group).withColumn("parts", F.lit(1))
+             .withColumn("own", F.when(outer, _own(F.col("outer"))).otherwise(F.col("outer") + _own(F.col("inner")))))
+    rest = _met(again, group, payload, F.col("outer") + F.when(outer, F.col("inner")).otherwise(0))
+    return edges.union(compared(rest).select("a", "b"))
+
+
+def _reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a link matrix, the first row that links lead to."""
+    linked, label = linked | np.eye(len(linked), dtype=bool), np.arange(len(linked))
     while True:
-        least = np.where(linked, label, len(nodes)).min(axis=1)
+        least = np.where(linked, label, len(linked)).min(axis=1, initial=len(linked))
         least = np.minimum(least, least[least])
         if (least == label).all():
-            break
+            return label
         label = least
-    nodes = nodes[order]
+
+
+def _tied(linked: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which rows links tie to the largest component of the ``first`` ones."""
+    if not first.any():
+        return np.zeros(len(linked), bool)
+    own = _reached(linked[np.ix_(first, first)])
+    main = np.flatnonzero(first)[np.bincount(own).argmax()]
+    label = _reached(linked)
+    return label == label[main]
+
+
+def forest(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Edges (node, smaller node) that hold together what a link matrix connects."""
+    order = np.argsort(nodes, kind="stable")
+    label, nodes = _reached(linked[np.ix_(order, order)]), nodes[order]
     apart = nodes[label] != nodes
     return np.stack([nodes[apart], nodes[label[apart]]], axis=1)
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.grouping import cells, components, forest
+from roadpulse.llm.grouping import components, group_links
 from roadpulse.llm.tables import read_table, stored
 
 #: Places on the circle, as a power of two.
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, ba
     nodes = stored(copies.dropDuplicates(["node"]), "distinct-sets")
     keys = nodes.select("node", F.explode("keys").alias("key"))
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    near = cells(keys.join(crowded, "key").join(nodes.select("node", "signs"), "node"), "key", ["signs"])
+    near = keys.join(crowded, "key").join(nodes.select("node", "signs"), "node")
     least_same = similarity - 5 * (0.25 / checked) ** 0.5
 
     def by_signature(members: list[dict]) -> np.ndarray:
@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, ba
     def by_set(members: list[dict]) -> np.ndarray:
         return alike([np.frombuffer(m["shingles"], np.uint64) for m in members], similarity)
 
-    groups = components(_edges(near, by_signature))
+    groups = components(group_links(near, "key", ["signs"], by_signature))
     groups = stored(groups.union(groups.select("component", "component").distinct()), "candidate-groups")
     wanted = nodes.select("node", "text_hash", "n_shingles").join(groups, "node")
 
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, ba
     sets = stored(rows.select("text_hash", "text").join(wanted, "text_hash").dropDuplicates(["node"])
                   .select("node", "component", "n_shingles", "text")
                   .mapInArrow(to_sets, "node long, component long, n_shingles long, shingles binary"), "shingle-sets")
-    joined = components(_edges(cells(sets, "component", ["shingles"], size="n_shingles"), by_set))
+    joined = components(group_links(sets, "component", ["shingles"], by_set, size="n_shingles"))
 
     whole = copies.select("id", "node").join(joined, "node", "left").select(
         "id", "node", F.coalesce("component", "node").alias("root"))
@@ -172,20 +172,6 @@ def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, id_col: st
             .dropDuplicates(["row"]).select("doc.*"))
 
 
-def _edges(groups: DataFrame, links) -> DataFrame:
-    """Compare the members of each cell; ``links`` gives their link matrix."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros((0, 2), np.int64)]
-            for members in batch["members"]:
-                members = members.as_py()
-                found.append(forest(np.array([m["node"] for m in members], np.int64), links(members)))
-            edges = np.concatenate(found)
-            yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
-
-    return groups.mapInArrow(compare, "a long, b long")
-
-
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     found = near_duplicates(read_table(spark, tables, "documents"), similarity=0.85)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from roadpulse.llm.embedding_links import embedding_links
-from roadpulse.llm.grouping import components, forest
+from roadpulse.llm.grouping import components, forest, group_links
 from roadpulse.llm.near_duplicates import near_duplicates, shingle_set, signature, without_near_duplicates
 from tests.llm.conftest import ODD_TEXTS
 
@@ -33,6 +33,33 @@ def test_components_equal_walking(spark):
     assert sorted(map(tuple, kept.tolist())) == [(5, 2), (9, 2)]
 
 
+def test_large_groups_lose_no_link(spark):
+    """Groups of many blocks: a dense one, a loose one, one of lone members, and few members of great size."""
+    rng = random.Random(5)
+    members = [(n, n % 3, [rng.gauss(0, 1.5), rng.uniform(0, 90), 5.0 * n][n % 3], 1) for n in range(390)]
+    members += [(n, 3, float(n == 2), 100) for n in (0, 1, 2)]
+    near = lambda rows: np.abs(np.subtract.outer(*[[m["x"] for m in rows]] * 2)) <= 1
+    table = spark.createDataFrame(members, "node long, team long, x double, size int")
+    at = {n: [(team, x) for node, team, x, _ in members if node == n] for n in range(390)}
+    linked = lambda a, b: any(g == h and abs(x - y) <= 1 for g, x in at[a] for h, y in at[b])
+    edges = group_links(table, "team", ["x"], near, block=10, size="size", block_size=50)
+    got = {r["node"]: r["component"] for r in components(edges).collect()}
+    assert got == {n: c for n, c in reachable(range(390), linked).items() if n != c}
+
+
+def test_near_copies_meet_one_block_only(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def near(rows):
+        compared.add(len(rows))
+        return np.ones((len(rows), len(rows)), bool)
+
+    table = spark.range(400).selectExpr("id as node", "1L as team")
+    edges = group_links(table, "team", [], near, block=10)
+    assert {r["component"] for r in components(edges).collect()} == {0}
+    assert compared.value < 3 * 400
+
+
 def word_sets(text):
     own = (text or "").encode().lower().split()
     return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
