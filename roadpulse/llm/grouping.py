@@ -69,43 +69,52 @@ def group_links(members: DataFrame, group: str, payload: list[str], links: Calla
     group, so no link between components is lost.  A group of near copies thus
     costs work in proportion to its size.
     """
+    kept = [*payload, *([size] if size else [])]
+    types = "".join(f", {c} {members.schema[c].dataType.simpleString()}" for c in kept)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, froms, tos = [], [], []
-            for key, high, parts, members in zip(*(batch[c] for c in ("key", "high", "parts", "members"))):
-                rows = sorted(members.as_py(), key=lambda m: m["node"])
+            keys, froms, tos, apart, large = [], [], [], [], []
+            for key, high, parts, cell in zip(*(batch[c] for c in ("key", "high", "parts", "members"))):
+                rows = sorted(cell.as_py(), key=lambda m: m["node"])
                 nodes, second = np.array([m["node"] for m in rows]), np.array([m["second"] for m in rows])
                 linked = links(rows)
-                edges, apart = forest(nodes, linked), nodes[:0]
-                if parts.as_py() > 1:
-                    apart = nodes[(second | (high.as_py() == 0)) & ~_tied(linked, ~second)]
-                keys += [None] * len(edges) + [key.as_py()] * len(apart)
-                froms += edges[:, 0].tolist() + apart.tolist()
-                tos += edges[:, 1].tolist() + [None] * len(apart)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (keys, froms, tos)], ["key", "a", "b"])
+                edges, own = forest(nodes, linked), np.zeros(0, int)
+                if parts.as_py() > 1:  # every member is told of once, where its block meets the first one
+                    own = np.flatnonzero(second | (high.as_py() == 0))
+                    apart += [None] * len(edges) + (~_tied(linked, ~second))[own].tolist()
+                else:
+                    apart += [None] * len(edges)
+                keys += [None] * len(edges) + [key.as_py()] * len(own)
+                froms += edges[:, 0].tolist() + nodes[own].tolist()
+                tos += edges[:, 1].tolist() + [None] * len(own)
+                large += [{}] * len(edges) + [rows[i] for i in own]
+            fields = batch["members"].type.value_type
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(froms, pa.int64()), pa.array(tos, pa.int64()),
+                 pa.array(apart, pa.bool_()), *(pa.array([m.get(c) for m in large], fields.field(c).type) for c in kept)],
+                ["key", "node", "to", "apart", *kept])
 
     def compared(met: DataFrame) -> DataFrame:
-        return (met.select(F.col(group).alias("key"), "high", "parts", "members")
-                .mapInArrow(compare, "key long, a long, b long"))
+        return (met.select("key", "high", "parts", "members")
+                .mapInArrow(compare, f"key long, node long, to long, apart boolean{types}"))
 
-    dealt = _dealt(members, group, size, block, block_size)
-    found = stored(compared(_met(dealt, group, payload, F.when(F.col("own") == 0, F.col("parts")).otherwise(1))),
+    dealt = _dealt(members.select(F.col(group).alias("key"), "node", *kept), "key", size, block, block_size)
+    found = stored(compared(_met(dealt, "key", kept, F.when(F.col("own") == 0, F.col("parts")).otherwise(1))),
                    "first-links")
-    edges = found.filter("b is not null").select("a", "b")
-    apart = found.filter("b is null").select(F.col("key").alias(group), F.col("a").alias("node"))
-    if apart.isEmpty():
+    edges = found.filter("to is not null").select(F.col("node").alias("a"), F.col("to").alias("b"))
+    loose = found.filter("apart").select("key").distinct()
+    if loose.isEmpty():
         return edges
-    split = (members.join(apart.select(group).distinct(), group)
-             .join(apart.withColumn("apart", F.lit(True)), [group, "node"], "left")
-             .withColumn("apart", F.coalesce("apart", F.lit(False))))
+    split = found.filter("to is null").join(loose, "key")
     own_size, outer = F.col(size) if size else F.lit(0), F.col("apart")
-    sizes = split.groupBy(group).agg(
+    sizes = split.groupBy("key").agg(
         _parts(F.count_if(outer), F.sum(F.when(outer, own_size).otherwise(0)), block, block_size).alias("outer"),
         _parts(F.count_if(~outer), F.sum(F.when(outer, 0).otherwise(own_size)), block, block_size).alias("inner"))
-    again = (split.join(sizes, group).withColumn("parts", F.lit(1))
+    again = (split.join(sizes, "key").withColumn("parts", F.lit(1))
              .withColumn("own", F.when(outer, _own(F.col("outer"))).otherwise(F.col("outer") + _own(F.col("inner")))))
-    rest = _met(again, group, payload, F.col("outer") + F.when(outer, F.col("inner")).otherwise(0))
-    return edges.union(compared(rest).select("a", "b"))
+    rest = _met(again, "key", kept, F.col("outer") + F.when(outer, F.col("inner")).otherwise(0))
+    return edges.union(compared(rest).select("node", "to"))
 
 
 def _reached(linked: np.ndarray) -> np.ndarray:

@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, ba
     nodes = stored(copies.dropDuplicates(["node"]), "distinct-sets")
     keys = nodes.select("node", F.explode("keys").alias("key"))
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    near = keys.join(crowded, "key").join(nodes.select("node", "signs"), "node")
+    near = stored(keys.join(crowded, "key"), "buckets").join(nodes.select("node", "signs"), "node")
     least_same = similarity - 5 * (0.25 / checked) ** 0.5
 
     def by_signature(members: list[dict]) -> np.ndarray:
