@@ -37,11 +37,12 @@ def dropped_readings(arrivals: DataFrame, window: str, delay: str) -> DataFrame:
     A micro-batch filters with the watermark of the batch before it, which
     holds the greatest event time up to the one before that, less ``delay``.
     Adds ``window_end`` and ``watermark``.  One row for each micro-batch goes
-    through a single task to find the watermarks.
+    through a single task to find the watermarks, and then to every task, so
+    the readings are not shuffled.
     """
     newest = arrivals.groupBy("batch_id").agg(F.max("timestamp").alias("newest"))
     earlier = Window.orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -2)
     marks = newest.select("batch_id", (F.max("newest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
     ends = tumbling_start(F.col("timestamp"), window) + F.expr(f"INTERVAL {window}")
-    return (arrivals.withColumn("window_end", ends).join(marks, "batch_id")
+    return (arrivals.withColumn("window_end", ends).join(F.broadcast(marks), "batch_id")
             .filter(F.col("window_end") <= F.col("watermark")))
