@@ -1,6 +1,7 @@
 """Decoding permissive JSON payloads, quarantine reasons and the codec law."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,17 @@ def test_duplicates_compare_exact_bytes(spark):
     assert [(bytes(r["payload"]), r["copies"], r["first_msg_id"]) for r in rows] == [(a, 3, 1)]
 
 
+def test_duplicates_are_dealt_by_their_size(spark):
+    payloads = [reading("2024-01-01T10:00:00", f"L{i}", i) for i in range(2000)]
+    often = reading("2024-01-01T10:00:00", "often", 1)
+    found = decode.duplicate_payloads(messages(spark, payloads + payloads + [often] * 500), part_bytes=10_000)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 2001
+    assert {r["copies"] for r in rows if bytes(r["payload"]) != often} == {2}
+    assert [(r["copies"], r["first_msg_id"]) for r in rows if bytes(r["payload"]) == often] == [(500, 4001)]
+    assert max(Counter(r["task"] for r in rows).values()) < 100
+
+
 def test_encode_then_decode_gives_readings_back(spark):
     ts = dt.datetime(2024, 1, 1, 10, 0, 0, 123456)
     readings = spark.createDataFrame(
